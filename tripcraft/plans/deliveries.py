@@ -112,8 +112,7 @@ ranked AS (
   SELECT f.file_id, row_number() OVER (PARTITION BY f.file_path
            ORDER BY coalesce(c.n, 0) DESC, f.landed_at, f.file_id) AS rn
   FROM trip_files f LEFT JOIN counts c USING (file_id))
-SELECT file_id, business, pickup_location, date, driver_total_pay, loaded_at
-FROM trip_records WHERE file_id IN (SELECT file_id FROM ranked WHERE rn = 1)
+SELECT * FROM trip_records WHERE file_id IN (SELECT file_id FROM ranked WHERE rn = 1)
 """
 
 FILE_ROW_RECONCILIATION_SQL = """

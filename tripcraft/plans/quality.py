@@ -288,11 +288,7 @@ FROM trip_records"""
     + ")"
 )
 
-DEDUP_EXACT_TRIP_ROWS_SQL = (
-    "SELECT business, pickup_location, dropoff_location, trip_length, request_to_pickup, date, driver_total_pay, "
-    "rideshare_profit, file_id, loaded_at, copies FROM (SELECT *, count(*) AS copies FROM trip_records "
-    "GROUP BY ALL)"
-)
+DEDUP_EXACT_TRIP_ROWS_SQL = "SELECT *, count(*) AS copies FROM trip_records GROUP BY ALL"
 
 NORMALIZE_TRIP_LABELS_SQL = """
 SELECT field, raw_value,
