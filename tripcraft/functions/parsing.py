@@ -94,8 +94,15 @@ def epoch_seconds(c: Column | str) -> Column:
     The text must be a plain numeral; any fraction is dropped ("1672531200.0"
     reads as 1672531200). Values too large for a long become NULL, not errors.
     """
-    whole = F.nullif(F.regexp_extract(_col(c), WHOLE_PART_PATTERN, 1), F.lit(""))
-    secs = whole.try_cast(LongType())
+    c = _col(c)
+    # Fast path for the common case, a canonical integer ("1672531200"): the
+    # cast is accepted only if it prints back to the very same text, so it
+    # never accepts anything the pattern below would reject. Everything else
+    # goes through the pattern; coalesce evaluates it only when needed.
+    direct = c.try_cast(LongType())
+    canonical = F.when(direct.cast("string") == c, direct)
+    whole = F.nullif(F.regexp_extract(c, WHOLE_PART_PATTERN, 1), F.lit(""))
+    secs = F.coalesce(canonical, whole.try_cast(LongType()))
     return F.when(secs.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), secs)
 
 

@@ -9,7 +9,7 @@ folder every few steps, which also bounds the work lost if an executor dies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcraft.operators.lookup import ZoneLookup, check_zones
@@ -32,63 +32,56 @@ def zone_pagerank(
     trips: DataFrame,
     zones: ZoneLookup | DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_iterations: int = 300,
+    tolerance: float = 1e-10,
+    max_iterations: int = 400,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """Stationary PageRank of every zone, summing to 1.
 
     A walker follows an out-edge with probability proportional to its weight
     with probability ``damping`` and otherwise jumps to a uniformly chosen
-    zone; a zone without out-edges always jumps uniformly. Iteration stops
-    when no rank moves by more than ``tolerance`` in a step.
+    zone; a zone without out-edges always jumps uniformly.
+
+    Each step is ``x = (1 - d) / N + d * (flow into the zone)``; the mass of
+    zones without out-edges is what ``x`` lacks from 1, spread evenly. A step
+    contracts L1 distances by ``d``, so when the ranks moved by at most
+    ``tolerance`` (L1) over the last ``checkpoint_every`` steps, they lie
+    within ``tolerance * d**m / (1 - d**m)`` of the fixed point (``m`` those
+    steps): far inside a relative error of 1e-6, as no rank is below
+    ``(1 - d) / N``.
     """
     checked = check_zones(zones)
-    spark = trips.sparkSession
-    nodes = checked.df.select(F.col("LocationID").alias("id"), F.col("Zone").alias("zone"), F.lit(1).alias("_k"))
     n = checked.rows
+    nodes = checked.df.select(F.col("LocationID").alias("id"), F.col("Zone").alias("zone"))
+    ids = nodes.select("id").checkpoint()
     edges = zone_edges(trips, checked)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     transitions = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-        .checkpoint()
+        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")).checkpoint()
     )
-    has_out = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("_has_out")).checkpoint()
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
-    base = (1.0 - damping) / n
+    everyone = Window.partitionBy()
+    ranks = ids.select("id", F.lit(1.0 / n).alias("rank"))
+    previous = ranks
     for step in range(1, max_iterations + 1):
         flow = (
-            transitions.join(ranks, transitions.src == ranks.id)
+            transitions.join(F.broadcast(ranks), transitions.src == ranks.id)
             .groupBy("dst")
             .agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
         )
-        dangling = (
-            ranks.join(has_out, "id", "left_anti")
-            .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dangling"))
-            .withColumn("_k", F.lit(1))
-        )
-        new = (
-            nodes.join(dangling, "_k")
-            .join(flow, F.col("id") == F.col("dst"), "left")
-            .select(
-                "id",
-                (
-                    F.lit(base)
-                    + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dangling") / F.lit(n))
-                ).alias("rank"),
-            )
+        x = ids.join(F.broadcast(flow), F.col("id") == F.col("dst"), "left").select(
+            "id", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("x")
         )
+        ranks = x.select("id", (F.col("x") + (F.lit(1.0) - F.sum("x").over(everyone)) / F.lit(n)).alias("rank"))
         if step % checkpoint_every == 0 or step == max_iterations:
-            new = new.checkpoint()
+            cached = ranks.cache()
+            ranks = cached.checkpoint()
+            cached.unpersist()
             moved = (
-                new.join(ranks.withColumnRenamed("rank", "_old"), "id")
-                .agg(F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
+                ranks.join(previous.withColumnRenamed("rank", "_old"), "id")
+                .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
                 .first()["d"]
             )
-            ranks = new
+            previous = ranks
             if moved is not None and moved <= tolerance:
                 break
-        else:
-            ranks = new
-    return ranks.join(nodes.drop("_k"), "id").select(F.col("id").alias("location_id"), "zone", "rank")
+    return ranks.join(nodes, "id").select(F.col("id").alias("location_id"), "zone", "rank")

@@ -72,7 +72,7 @@ def trip_quality_report(trips: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("total_rows")]
     for name in TRIP_FIELDS:
         c = F.col(name)
-        blank = c.isNotNull() & (strip_ws(c) == "")
+        blank = c.rlike(r"^\s*$")
         aggs += [
             F.count_if(c.isNull()).alias(f"{name}__null"),
             F.count_if(blank).alias(f"{name}__blank"),
