@@ -1,7 +1,7 @@
 """Statistics over trips: sketches, robust outliers, z-scores, regression, sampling.
 
 Everything is expressed as aggregations whose state stays small whatever the
-trip volume: HyperLogLog sketches for distinct counts, quantile sketches for
+trip volume: HLL sketches for distinct counts, quantile sketches for
 percentiles, exact medians over value-count maps (rates have few distinct
 values), and second moments for least squares. Group statistics are joined
 back to trips as small aggregated tables; no group is ever gathered into one
@@ -24,9 +24,18 @@ from tripcraft.plans.common import (
     with_zones,
 )
 
-# Relative standard deviation of the distinct-count sketches; 2% keeps the
-# estimate well inside a 10% error bound.
-DISTINCT_RSD = 0.02
+# log2 of the HLL sketch size (DataSketches HLL, 4096 buckets): about 1.6%
+# standard error on large counts, and exact while a group has few distinct
+# values (the sketch keeps the value hashes themselves until it fills), so the
+# estimate stays within 10% at any cardinality.
+SKETCH_LG_K = 12
+
+
+def distinct_estimate(c) -> F.Column:
+    """Mergeable distinct-count sketch estimate of column ``c`` (as a double)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K)).cast("double")
+
+
 # Quantile sketch accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
@@ -36,10 +45,9 @@ def approx_distinct_routes_by_month(trips: DataFrame, tz: str = "UTC") -> DataFr
     t = with_request_fields(trips, tz).where(
         F.col(REQUEST_DATE).isNotNull() & F.col("pickup_location").isNotNull() & F.col("dropoff_location").isNotNull()
     )
-    pair = F.struct("pickup_location", "dropoff_location")
-    return t.groupBy(request_month().alias("month")).agg(
-        F.approx_count_distinct(pair, DISTINCT_RSD).cast("double").alias("distinct_routes_estimate")
-    )
+    # One unambiguous text key per pair (JSON of both ids) feeds the sketch.
+    pair = F.to_json(F.struct("pickup_location", "dropoff_location"))
+    return t.groupBy(request_month().alias("month")).agg(distinct_estimate(pair).alias("distinct_routes_estimate"))
 
 
 def approx_distinct_dropoff_zones(
@@ -50,11 +58,7 @@ def approx_distinct_dropoff_zones(
     return (
         t.where(F.col(REQUEST_DATE).isNotNull())
         .groupBy(request_month().alias("month"), F.col("Pickup_Borough").alias("pickup_borough"))
-        .agg(
-            F.approx_count_distinct("dropoff_location", DISTINCT_RSD).cast("double").alias(
-                "distinct_dropoffs_estimate"
-            )
-        )
+        .agg(distinct_estimate(F.col("dropoff_location")).alias("distinct_dropoffs_estimate"))
     )
 
 
