@@ -33,7 +33,14 @@ from tripcraft.plans import (
     waiting,
 )
 from tripcraft.sources import csv_lines
-from tripcraft.sources.files import read_table, stamped_path, work_dir, write_csv, write_single_csv
+from tripcraft.sources.files import (
+    enable_checkpoints,
+    read_table,
+    stamped_path,
+    work_dir,
+    write_csv,
+    write_single_csv,
+)
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,6 +459,7 @@ def csv_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pay_rate_outliers(spark: SparkSession, data_dir: str, k: float = 5.0) -> DataFrame:
     """Trips whose hourly rate is far from their group's median."""
+    enable_checkpoints(spark)
     return statistics.pay_rate_outliers(_trips(spark, data_dir), k)
 
 
@@ -492,8 +500,7 @@ def driver_pay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of zones on the trip graph."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/rdd_checkpoints")
+    enable_checkpoints(spark)
     return graph.zone_pagerank(_trips(spark, data_dir), _zones(spark, data_dir))
 
 

@@ -36,9 +36,21 @@ def delivery_choice(trips: DataFrame, files: DataFrame) -> DataFrame:
     return counted.withColumn("kept", F.row_number().over(w) == 1)
 
 
+# Largest manifest whose kept file ids are broadcast to the trip scan (8 bytes
+# each); a larger manifest is joined by the adaptive planner instead.
+MAX_BROADCAST_FILES = 1_000_000
+
+
 def dedup_resent_files(trips: DataFrame, files: DataFrame) -> DataFrame:
-    """Trip rows of the kept delivery of each file path; other deliveries are dropped."""
+    """Trip rows of the kept delivery of each file path; other deliveries are dropped.
+
+    The kept ids are at most one per manifest row, so once the manifest is
+    known to be small they are broadcast and the trips are filtered in the
+    scan stage, never shuffled.
+    """
     kept = delivery_choice(trips, files).where("kept").select("file_id")
+    if files.count() <= MAX_BROADCAST_FILES:
+        kept = F.broadcast(kept)
     return trips.join(kept, "file_id", "left_semi").select(*trips.columns)
 
 

@@ -121,32 +121,48 @@ def stratified_trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int =
     return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+# Most (business, time of day) groups whose statistics are broadcast to the
+# trip scan; the groups are raw label pairs, normally a few dozen.
+MAX_BROADCAST_GROUPS = 100_000
+
+
 def pay_rate_outliers(trips: DataFrame, k: float = 5.0) -> DataFrame:
     """Trips whose hourly rate is more than ``k`` median absolute deviations from their
     group's median (groups are business and time of day, exactly as stored).
 
-    Medians are exact: the percentile aggregate keeps a count per distinct
-    value, which stays small for rates with two decimals. Group statistics are
-    joined back by a null-safe key.
+    The trips are first reduced to one row per (group, rate) with its count:
+    delivered rates have two decimals, so this table is bounded by the number
+    of distinct rates, not by the trips. It is checkpointed, and the exact
+    median and median absolute deviation of every group are weighted
+    percentiles over it. The per-group statistics are then broadcast (after a
+    size check) to a single filtering pass over the trips.
     """
     keys = ["business", "time_of_day"]
-    t = trips.select(*keys, to_double("hourly_rate").alias("hourly_rate"), "file_id").where(
+    rated = trips.select(*keys, to_double("hourly_rate").alias("hourly_rate"), "file_id").where(
         F.col("hourly_rate").isNotNull()
     )
-    medians = t.groupBy(*keys).agg(F.percentile("hourly_rate", 0.5).alias("group_median"))
-    with_median = _join_groups(t, medians, keys)
+    counts = rated.groupBy(*keys, "hourly_rate").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    medians = counts.groupBy(*keys).agg(F.percentile("hourly_rate", 0.5, F.col("_n")).alias("group_median"))
+    deviations = _join_groups(counts, medians, keys, broadcast=True).select(
+        *keys, F.abs(F.col("hourly_rate") - F.col("group_median")).alias("_dev"), "_n"
+    )
+    mads = deviations.groupBy(*keys).agg(F.percentile("_dev", 0.5, F.col("_n")).alias("group_mad"))
+    stats = _join_groups(medians, mads, keys, broadcast=True).checkpoint()
+    small = stats.count() <= MAX_BROADCAST_GROUPS
+    scored = _join_groups(rated, stats, keys, broadcast=small)
     deviation = F.abs(F.col("hourly_rate") - F.col("group_median"))
-    mads = with_median.groupBy(*keys).agg(F.percentile(deviation, 0.5).alias("group_mad"))
-    scored = _join_groups(with_median, mads, keys)
     outlier = (F.col("group_mad") > 0) & (deviation > F.lit(k) * F.col("group_mad"))
     return scored.where(outlier).select(*keys, "hourly_rate", "group_median", "group_mad", "file_id")
 
 
-def _join_groups(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+def _join_groups(rows: DataFrame, stats: DataFrame, keys: list[str], broadcast: bool = False) -> DataFrame:
+    """Inner join on the group keys, NULL keys matching NULL keys."""
     renamed = stats.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
+    if broadcast:
+        renamed = F.broadcast(renamed)
     cond = None
     for k in keys:
-        c = rows[k].eqNullSafe(renamed[f"_g_{k}"])
+        c = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
         cond = c if cond is None else cond & c
     return rows.join(renamed, cond, "inner").drop(*[f"_g_{k}" for k in keys])
 

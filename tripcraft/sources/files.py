@@ -118,3 +118,16 @@ def work_dir(spark: SparkSession) -> str:
     if not found:
         raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
     return found.rstrip("/")
+
+
+def enable_checkpoints(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared work folder.
+
+    Leaves a checkpoint directory the context already has untouched.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{work_dir(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
