@@ -29,12 +29,25 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "parquet"
 
 
-def read_any(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read a table: CSV with a header as all-text columns, else Parquet (or ``fmt``)."""
+def read_any(spark: SparkSession, path: str, fmt: str | None = None, multiline: bool = True) -> DataFrame:
+    """Read a table: CSV with a header as all-text columns, else Parquet (or ``fmt``).
+
+    CSV follows RFC 4180: quoted fields may hold commas and line breaks, and a
+    doubled quote stands for one. With ``multiline`` (the default, needed for
+    such fields) each CSV file is read by one task, so parallelism comes from
+    the number of files; pass ``multiline=False`` for single-line files to let
+    Spark split large files.
+    """
     fmt = _format_of(path, fmt)
     if fmt == "csv":
         # No schema inference: every field stays text, exactly as delivered.
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("multiLine", multiline)
+            .option("escape", '"')
+            .csv(path)
+        )
     return spark.read.format(fmt).load(path)
 
 
@@ -90,8 +103,8 @@ def stamped_path(prefix: str, when: _dt.datetime | None = None, name: str | None
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = False) -> str:
-    """Write ``df`` as CSV part files, one per partition, in parallel."""
-    df.write.mode(mode).option("header", header).csv(path)
+    """Write ``df`` as CSV part files, one per partition, in parallel (RFC 4180 quoting)."""
+    df.write.mode(mode).option("header", header).option("escape", '"').csv(path)
     return path
 
 
@@ -102,7 +115,7 @@ def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> s
     is bounded by their groups (business-months, boroughs), never for trips.
     By default it fails rather than overwrite an existing path.
     """
-    df.coalesce(1).write.mode(mode).option("header", True).csv(path)
+    df.coalesce(1).write.mode(mode).option("header", True).option("escape", '"').csv(path)
     return path
 
 
