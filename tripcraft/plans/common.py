@@ -54,7 +54,7 @@ def with_zones(
     return out
 
 
-# DuckDB text shared by the reference SQL of the analyses: the raw trips with
+# DuckDB text shared by the checking SQL of the analyses: the raw trips with
 # the numeric fields read as exact decimals, the epoch seconds, and the UTC
 # request date, following the same reading rules as the Spark code.
 PARSED_TRIPS_SQL = r"""
@@ -79,7 +79,7 @@ WITH raw_trips AS (
 )
 """
 
-# Trips with pickup and drop-off zone attributes attached, for the reference SQL.
+# Trips with pickup and drop-off zone attributes attached, for the checking SQL.
 ZONED_TRIPS_SQL = (
     PARSED_TRIPS_SQL
     + r""", e AS (
