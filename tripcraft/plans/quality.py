@@ -343,3 +343,49 @@ SELECT business, pickup_location, dropoff_location, date, driver_total_pay, trip
 WHERE len(reasons) > 0
 """
 )
+
+_NUM = r"TRY_CAST(NULLIF(regexp_extract({c}, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1), '') AS {t})"
+
+TYPED_TRIPS_SQL = (
+    PARSED_TRIPS_SQL
+    + "SELECT business, pickup_location, dropoff_location, "
+    + ", ".join(_NUM.format(c=c, t="DECIMAL(18,6)") + f" AS {c}" for c in
+                ["trip_length", "request_to_pickup", "total_ride_time", "on_scene_to_pickup", "on_scene_to_dropoff"])
+    + ", time_of_day, to_timestamp(secs) AS request_time, rdate AS request_date, "
+    + ", ".join(_NUM.format(c=c, t="DECIMAL(18,6)") + f" AS {c}" for c in
+                ["passenger_fare", "driver_total_pay", "rideshare_profit"])
+    + ", "
+    + ", ".join(_NUM.format(c=c, t="DOUBLE") + f" AS {c}" for c in ["hourly_rate", "dollars_per_mile"])
+    + ", file_id, loaded_at FROM t"
+)
+
+FARE_CONSISTENCY_CHECK_SQL = (
+    PARSED_TRIPS_SQL
+    + """
+, v AS (
+  SELECT fare, pay, profit, len,
+    """
+    + _NUM.format(c="total_ride_time", t="DECIMAL(18,6)") + """ AS ride,
+    """
+    + _NUM.format(c="on_scene_to_pickup", t="DECIMAL(18,6)") + """ AS scene_p,
+    """
+    + _NUM.format(c="on_scene_to_dropoff", t="DECIMAL(18,6)") + """ AS scene_d,
+    """
+    + _NUM.format(c="dollars_per_mile", t="DECIMAL(18,6)") + """ AS per_mile
+  FROM t)
+SELECT 'profit' AS check_name,
+       count(*) FILTER (WHERE fare IS NOT NULL AND pay IS NOT NULL AND profit IS NOT NULL) AS checked_rows,
+       count(*) FILTER (WHERE fare IS NOT NULL AND pay IS NOT NULL AND profit IS NOT NULL
+                        AND profit <> fare - pay) AS failed_rows FROM v
+UNION ALL
+SELECT 'duration',
+       count(*) FILTER (WHERE ride IS NOT NULL AND scene_p IS NOT NULL AND scene_d IS NOT NULL),
+       count(*) FILTER (WHERE ride IS NOT NULL AND scene_p IS NOT NULL AND scene_d IS NOT NULL
+                        AND scene_d <> scene_p + ride) FROM v
+UNION ALL
+SELECT 'per_mile',
+       count(*) FILTER (WHERE len > 0 AND pay IS NOT NULL AND per_mile IS NOT NULL),
+       count(*) FILTER (WHERE len > 0 AND pay IS NOT NULL AND per_mile IS NOT NULL
+                        AND abs(per_mile - pay / len) > 0.01) FROM v
+"""
+)
