@@ -230,3 +230,13 @@ def test_enrichment_keeps_row_count_and_order_of_columns(make_trips, make_zones)
     ]
     summary = {r["column_name"]: (r["position"], r["data_type"], r["row_count"]) for r in enrich.table_summary(enriched).collect()}
     assert summary["date"] == (10, "date", 3)
+
+
+def test_series_match_modes(make_trips):
+    trips = make_trips([{"business": b} for b in ["Uber", "Uber ", "UBER", "Lyft"]])
+    exact = monthly.business_series(trips, "Uber")
+    assert [tuple(r) for r in exact.collect()] == [(1, "Uber-1", 1.0)]
+    prefix = monthly.business_series(trips, "Uber", match="prefix")
+    assert [r["business_month"] for r in prefix.collect()] == ["Uber -1", "Uber-1"]
+    with pytest.raises(ValueError):
+        monthly.business_series(trips, "Uber", match="fuzzy")

@@ -133,10 +133,15 @@ def monthly_business_totals_by_year(spark: SparkSession, data_dir: str) -> DataF
 
 
 def business_monthly_series(
-    spark: SparkSession, data_dir: str, business: str = "Uber", metric: str = "trip_count"
+    spark: SparkSession, data_dir: str, business: str = "Uber", metric: str = "trip_count", match: str = "exact"
 ) -> DataFrame:
     """One business's monthly series of a metric, in month order."""
-    return monthly.business_series(_trips(spark, data_dir), business, metric)
+    return monthly.business_series(_trips(spark, data_dir), business, metric, match)
+
+
+def driver_share_of_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver pay over passenger fare per business, month and time of day."""
+    return monthly.driver_share_of_fare(_trips(spark, data_dir))
 
 
 def monthly_business_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +210,11 @@ def wait_by_borough_and_time_of_day(spark: SparkSession, data_dir: str) -> DataF
     return boroughs.wait_by_borough_and_time_of_day(_trips(spark, data_dir), _zones(spark, data_dir))
 
 
+def borough_pay_per_mile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver pay per mile by pickup borough and month."""
+    return boroughs.borough_pay_per_mile_by_month(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
 def top_pickup_zones_per_borough(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k busiest pickup zones of each borough, ties kept."""
     return boroughs.top_pickup_zones_per_borough(_trips(spark, data_dir), _zones(spark, data_dir), k)
@@ -391,6 +401,11 @@ def out_of_period_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.out_of_period_trips(_trips(spark, data_dir))
 
 
+def hourly_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered hourly rates checked against pay per on-scene hour."""
+    return quality.hourly_rate_check(_trips(spark, data_dir))
+
+
 def fare_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows checked and failed for profit, duration and per-mile consistency."""
     return quality.fare_consistency_check(_trips(spark, data_dir))

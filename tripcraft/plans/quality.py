@@ -234,6 +234,26 @@ def fare_consistency_check(trips: DataFrame, per_mile_tolerance: float = 0.01) -
     return counts.select(F.inline(F.array(*rows)))
 
 
+def hourly_rate_check(trips: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Delivered hourly rates against driver pay per on-scene hour, per business and month.
+
+    The expected rate is ``driver_total_pay * 3600 / on_scene_to_dropoff``.
+    A row is checked when all three values read and the on-scene time is
+    positive; it fails when the delivered rate is further than ``tolerance``
+    from the expected one. NULL months are a month of their own.
+    """
+    from tripcraft.plans.common import request_month, with_request_fields
+
+    t = with_request_fields(trips)
+    pay, scene, rate = to_decimal("driver_total_pay"), to_decimal("on_scene_to_dropoff"), to_decimal("hourly_rate")
+    testable = F.coalesce(pay.isNotNull() & rate.isNotNull() & (scene > 0), F.lit(False))
+    expected = pay * 3600 / scene
+    failed = testable & F.coalesce(F.abs(rate - expected) > F.lit(tolerance), F.lit(False))
+    return t.groupBy("business", request_month().alias("month")).agg(
+        F.count_if(testable).alias("checked_rows"), F.count_if(failed).alias("failed_rows")
+    )
+
+
 def zone_lookup_issues(zones: DataFrame) -> DataFrame:
     """Problems of the zone lookup, one row per (LocationID, issue), before any join."""
     per_id = zones.groupBy("LocationID").agg(
@@ -389,3 +409,18 @@ SELECT 'per_mile',
                         AND abs(per_mile - pay / len) > 0.01) FROM v
 """
 )
+
+HOURLY_RATE_CHECK_SQL = (
+    PARSED_TRIPS_SQL
+    + """
+, v AS (SELECT business, m, pay, CAST(rate AS DECIMAL(18,6)) AS rate,
+    """
+    + _NUM.format(c="on_scene_to_dropoff", t="DECIMAL(18,6)")
+    + """ AS scene FROM t)
+SELECT business, m AS month,
+       count(*) FILTER (WHERE pay IS NOT NULL AND rate IS NOT NULL AND scene > 0) AS checked_rows,
+       count(*) FILTER (WHERE pay IS NOT NULL AND rate IS NOT NULL AND scene > 0
+                        AND abs(rate - pay * 3600 / scene) > 0.01) AS failed_rows
+FROM v GROUP BY 1, 2
+"""
+)
