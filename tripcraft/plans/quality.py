@@ -63,24 +63,38 @@ def field_is_valid(name: str) -> Column:
     return is_numeral(c)
 
 
+def _value_status(name: str) -> Column:
+    """0 for NULL, 1 for blank, 2 for unreadable, 3 for a readable value of trip field ``name``.
+
+    The field's own check runs first; only values failing it are tested for
+    blankness, so each value costs one pattern match in the common case.
+    """
+    c = F.col(name)
+    return (
+        F.when(c.isNull(), 0)
+        .when(F.coalesce(field_is_valid(name), F.lit(False)), 3)
+        .when(c.rlike(r"^\s*$"), 1)
+        .otherwise(2)
+    )
+
+
 def trip_quality_report(trips: DataFrame) -> DataFrame:
     """Per trip field: rows, NULL values, blank values, and unreadable values.
 
-    One aggregation computes all counts; ``inline`` turns its single row into
-    one row per field.
+    Each value is classified once in a projection; one aggregation counts the
+    classes of all 15 fields, and ``inline`` turns its single row into one row
+    per field.
     """
+    statuses = trips.select(*[_value_status(name).alias(name) for name in TRIP_FIELDS])
     aggs = [F.count(F.lit(1)).alias("total_rows")]
     for name in TRIP_FIELDS:
         c = F.col(name)
-        blank = c.rlike(r"^\s*$")
         aggs += [
-            F.count_if(c.isNull()).alias(f"{name}__null"),
-            F.count_if(blank).alias(f"{name}__blank"),
-            F.count_if(c.isNotNull() & ~blank & ~F.coalesce(field_is_valid(name), F.lit(False))).alias(
-                f"{name}__bad"
-            ),
+            F.count_if(c == 0).alias(f"{name}__null"),
+            F.count_if(c == 1).alias(f"{name}__blank"),
+            F.count_if(c == 2).alias(f"{name}__bad"),
         ]
-    counts = trips.agg(*aggs)
+    counts = statuses.agg(*aggs)
     rows = [
         F.struct(
             F.lit(name).alias("field"),
