@@ -70,3 +70,18 @@ def test_written_outputs(spark, data_root, tmp_path):
     lines = [ln for p in folder.iterdir() if p.name.endswith(".csv") for ln in p.read_text().splitlines()]
     assert lines and not lines[0].startswith("day")
     jobs.january_daily_wait(spark, data_dir, output_prefix=str(tmp_path / "wait"), when=when)
+
+
+def test_merge_output_and_quarantine_split(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    total = read_table(spark, data_dir, "trip_records").count()
+    jobs.merge_trips_zones(spark, data_dir, output_prefix=str(tmp_path / "merged"))
+    (folder,) = [p for p in tmp_path.iterdir() if p.name.startswith("merged_")]
+    back = read_trips(spark, str(folder), fmt="csv")
+    assert back.count() == total
+    quarantined = jobs.quarantine_invalid_trips(spark, data_dir, output=str(tmp_path / "split"))
+    accepted = spark.read.parquet(str(tmp_path / "split" / "outcome=accepted"))
+    held = spark.read.parquet(str(tmp_path / "split" / "outcome=quarantined"))
+    assert accepted.count() + held.count() == total
+    assert held.count() == quarantined.count()
+    assert accepted.where(F.size("reasons") > 0).count() == 0

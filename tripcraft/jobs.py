@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,8 @@ from tripcraft.sources.files import (
     write_single_csv,
 )
 
+LOG = logging.getLogger(__name__)
+
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trip_records")
@@ -67,9 +70,12 @@ def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 def merge_trips_zones(spark: SparkSession, data_dir: str, tz: str = "UTC", output_prefix: str | None = None) -> DataFrame:
     """Trips with pickup and drop-off zones and the request date; optionally written as
     CSV with a header to ``<output_prefix>_<run time>``."""
-    enriched = enrich.enrich_trips(_trips(spark, data_dir), _zones(spark, data_dir), tz)
+    trips = _trips(spark, data_dir)
+    enriched = enrich.enrich_trips(trips, _zones(spark, data_dir), tz)
     if output_prefix:
-        write_csv(enriched, stamped_path(output_prefix), mode="errorifexists", header=True)
+        folder = write_csv(enriched, stamped_path(output_prefix), mode="errorifexists", header=True)
+        # The lookups keep one row per trip, so the trip count is the enriched count.
+        LOG.info("wrote %d enriched trips to %s; schema %s", trips.count(), folder, enriched.schema.simpleString())
     return enriched
 
 
@@ -382,7 +388,7 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str, output: str | N
     trips, zones = _trips(spark, data_dir), _zones(spark, data_dir)
     if output:
         counts = quality.write_quarantine_split(trips, zones, output)
-        print(f"accepted {counts['accepted']} quarantined {counts['quarantined']}")
+        LOG.info("accepted %d rows, quarantined %d rows", counts["accepted"], counts["quarantined"])
     return quality.quarantined_trips(trips, zones)
 
 
