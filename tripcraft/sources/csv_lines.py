@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from tripcraft.functions.parsing import TRIP_FIELDS
 
+# Most files whose headers are broadcast to the line scan (one short row per
+# file); beyond it the headers are joined by the adaptive planner.
+MAX_BROADCAST_HEADERS = 1_000_000
+
 # A comma outside double quotes: followed by an even number of quote characters.
 FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 BYTE_ORDER_MARK = "\ufeff"
@@ -51,6 +55,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     headers = cleaned.where(F.col("line_no") == 1).select(
         "file_name", F.col("text").alias("header"), _fields(F.col("text")).alias("header_fields")
     )
+    # One header per file: broadcast it so a file holding most of the lines is
+    # never funnelled into one task by a shuffle on file_name. The count reads
+    # only the line-1 rows (the filter reaches the scan).
+    if lines.where(F.col("line_no") == 1).count() <= MAX_BROADCAST_HEADERS:
+        headers = F.broadcast(headers)
     body = cleaned.where(F.col("line_no") > 1).join(headers, "file_name", "left")
     body = body.withColumn("fields", _fields(F.col("text")))
     field_count = F.size("fields")
