@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.oracle import connect
 from tripcraft import jobs
-from tripcraft.plans import graph, statistics
-from tripcraft.plans.common import PARSED_TRIPS_SQL
+from tripcraft.plans import graph
+from tripcraft.plans.common import (
+    PARSED_TRIPS_SQL,
+    REQUEST_DATE,
+    request_month,
+    with_request_fields,
+    with_zones,
+)
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +103,6 @@ def test_sample_is_reproducible_and_sized(spark, small):
     b = jobs.stratified_trip_sample(spark, small, 0.1, seed=7)
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
     trips = spark.read.parquet(f"{small}/trip_records.parquet")
-    from tripcraft.plans.common import request_month, with_request_fields
 
     def strata(df):
         t = with_request_fields(df)
@@ -135,8 +140,6 @@ def test_quantile_columns_ordered(spark, small):
 
 def test_dropoff_distinct_estimates(spark, small):
     got = jobs.approx_distinct_dropoff_zones_by_pickup_borough(spark, small)
-    exact = statistics.approx_distinct_dropoff_zones  # same grouping, exact count below
-    from tripcraft.plans.common import REQUEST_DATE, request_month, with_request_fields, with_zones
 
     trips = spark.read.parquet(f"{small}/trip_records.parquet")
     zones = spark.read.parquet(f"{small}/zone_lookup.parquet")
@@ -146,6 +149,6 @@ def test_dropoff_distinct_estimates(spark, small):
         for r in t.groupBy(request_month(), "Pickup_Borough").agg(F.count_distinct("dropoff_location")).collect()
     }
     est = {(r[0], r[1]): r[2] for r in got.collect()}
-    assert set(est) == set(truth) and callable(exact)
+    assert set(est) == set(truth)
     for key, n in truth.items():
         assert abs(est[key] - n) <= 0.1 * n
