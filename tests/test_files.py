@@ -80,8 +80,9 @@ def test_merge_output_and_quarantine_split(spark, data_root, tmp_path):
     back = read_trips(spark, str(folder), fmt="csv")
     assert back.count() == total
     quarantined = jobs.quarantine_invalid_trips(spark, data_dir, output=str(tmp_path / "split"))
-    accepted = spark.read.parquet(str(tmp_path / "split" / "outcome=accepted"))
-    held = spark.read.parquet(str(tmp_path / "split" / "outcome=quarantined"))
+    accepted = spark.read.parquet(str(tmp_path / "split" / "accepted"))
+    held = spark.read.parquet(str(tmp_path / "split" / "quarantined"))
     assert accepted.count() + held.count() == total
     assert held.count() == quarantined.count()
-    assert accepted.where(F.size("reasons") > 0).count() == 0
+    assert accepted.columns == read_table(spark, data_dir, "trip_records").columns
+    assert held.where(F.size("reasons") == 0).count() == 0

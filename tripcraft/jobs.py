@@ -384,7 +384,7 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantined trips with their reasons; with ``output``, also writes the accepted and
-    quarantined tables (``outcome=`` partitions) and prints their counts."""
+    quarantined tables (``<output>/accepted``, ``<output>/quarantined``) and logs their counts."""
     trips, zones = _trips(spark, data_dir), _zones(spark, data_dir)
     if output:
         counts = quality.write_quarantine_split(trips, zones, output)

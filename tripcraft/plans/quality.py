@@ -148,19 +148,23 @@ def quarantined_trips(trips: DataFrame, zones: ZoneLookup | DataFrame) -> DataFr
 
 
 def write_quarantine_split(trips: DataFrame, zones: ZoneLookup | DataFrame, path: str) -> dict:
-    """Split trips into ``<path>/outcome=accepted`` and ``<path>/outcome=quarantined``.
+    """Write accepted rows, unchanged, to ``<path>/accepted`` and failing rows with their
+    reasons to ``<path>/quarantined``; return both row counts.
 
-    One scan and one write: each row is routed by its outcome partition. The
-    accepted rows keep the trip columns unchanged (their reason list is empty);
-    the quarantined rows carry their reasons. Returns both row counts, read
-    back from the written files.
+    Each output is one filtered pass over the trips. Two scans cost less than
+    materialising every judged row once more, and keep the accepted table
+    exactly in the trip table's shape. Counts come back from the written files.
     """
     judged = with_rejection_reasons(trips, zones)
-    outcome = F.when(F.size("reasons") > 0, "quarantined").otherwise("accepted")
-    judged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    written = trips.sparkSession.read.parquet(path)
-    counts = {r["outcome"]: r["n"] for r in written.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {"accepted": counts.get("accepted", 0), "quarantined": counts.get("quarantined", 0)}
+    accepted = judged.where(F.size("reasons") == 0).select(*trips.columns)
+    quarantined = judged.where(F.size("reasons") > 0)
+    accepted.write.mode("overwrite").parquet(f"{path}/accepted")
+    quarantined.write.mode("overwrite").parquet(f"{path}/quarantined")
+    spark = trips.sparkSession
+    return {
+        "accepted": spark.read.parquet(f"{path}/accepted").count(),
+        "quarantined": spark.read.parquet(f"{path}/quarantined").count(),
+    }
 
 
 def dedup_exact_rows(trips: DataFrame) -> DataFrame:
