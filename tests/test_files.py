@@ -86,3 +86,14 @@ def test_merge_output_and_quarantine_split(spark, data_root, tmp_path):
     assert held.count() == quarantined.count()
     assert accepted.columns == read_table(spark, data_dir, "trip_records").columns
     assert held.where(F.size("reasons") == 0).count() == 0
+
+
+def test_command_line_runs_a_report(spark, data_root, tmp_path):
+    from tripcraft.__main__ import available_reports, main
+
+    assert "top_pickup_boroughs" in available_reports() and "state_dir" not in available_reports()
+    out = tmp_path / "cli"
+    assert main(["monthly_trip_counts", f"{data_root}/sf0.001", "--output", str(out)]) == 0
+    written = spark.read.option("header", True).csv(str(out))
+    assert written.columns == ["business_month", "business", "month", "trip_count"]
+    assert written.count() == monthly.monthly_trip_counts(read_table(spark, f"{data_root}/sf0.001", "trip_records")).count()
