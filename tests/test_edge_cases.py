@@ -240,3 +240,26 @@ def test_series_match_modes(make_trips):
     assert [r["business_month"] for r in prefix.collect()] == ["Uber -1", "Uber-1"]
     with pytest.raises(ValueError):
         monthly.business_series(trips, "Uber", match="fuzzy")
+
+
+def test_enrichment_date_zone_parameter(make_trips, make_zones):
+    trips = make_trips([{"date": "1672531200"}, {"date": "1688169600"}])
+    utc = [r["date"] for r in enrich.enrich_trips(trips, make_zones(ZONES)).collect()]
+    ny = [r["date"] for r in enrich.enrich_trips(trips, make_zones(ZONES), tz="America/New_York").collect()]
+    assert utc == [dt.date(2023, 1, 1), dt.date(2023, 7, 1)]
+    assert ny == [dt.date(2022, 12, 31), dt.date(2023, 6, 30)]
+
+
+def test_label_check_uses_new_york_hours(make_trips):
+    # 2023-01-01T12:00Z is 07:00 in New York (winter); 2023-07-01T12:00Z is 08:00 (summer).
+    trips = make_trips(
+        [
+            {"date": "1672574400", "time_of_day": " Morning"},
+            {"date": "1688212800", "time_of_day": "night"},
+            {"date": "x", "time_of_day": None},
+        ]
+    )
+    got = sorted(rows(time_of_day.label_check(trips)), key=repr)
+    assert got == sorted(
+        [("morning", "morning", 1, True), ("night", "morning", 1, False), (None, None, 1, False)], key=repr
+    )

@@ -19,9 +19,9 @@ from tripcraft.plans.common import (
 )
 
 
-@pytest.fixture(scope="module")
-def small(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def small(data_root, request):
+    return f"{data_root}/{request.param}"
 
 
 def test_pagerank_matches_dense_power_iteration(spark, small):
