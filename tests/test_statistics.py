@@ -152,3 +152,32 @@ def test_dropoff_distinct_estimates(spark, small):
     assert set(est) == set(truth)
     for key, n in truth.items():
         assert abs(est[key] - n) <= 0.1 * n
+
+
+def test_forecast_on_a_held_out_week(spark, data_root):
+    import datetime as dt
+
+    from tripcraft.plans import models
+
+    data_dir = f"{data_root}/sf0.01"
+    trips = spark.read.parquet(f"{data_dir}/trip_records.parquet")
+    zones = spark.read.parquet(f"{data_dir}/zone_lookup.parquet")
+    forecast = models.daily_demand_forecast(trips, zones, end=dt.date(2023, 5, 24))
+    t = with_zones(with_request_fields(trips), zones, roles=("pickup",))
+    actual = (
+        t.where(F.col(REQUEST_DATE).between(dt.date(2023, 5, 25), dt.date(2023, 5, 31)))
+        .groupBy(F.col("Pickup_Borough").alias("pickup_borough"), F.col(REQUEST_DATE).alias("forecast_date"))
+        .count()
+    )
+    joined = forecast.join(actual, ["pickup_borough", "forecast_date"]).where("count >= 20").collect()
+    assert joined
+    errors = [abs(r["forecast_trips"] - r["count"]) / r["count"] for r in joined]
+    assert sum(errors) / len(errors) < 0.5
+
+
+def test_clusters_are_reproducible(spark, data_root):
+    first = {r["location_id"]: r["cluster"] for r in jobs.zone_demand_clusters(spark, f"{data_root}/sf0.01", 4).collect()}
+    second = {r["location_id"]: r["cluster"] for r in jobs.zone_demand_clusters(spark, f"{data_root}/sf0.01", 4).collect()}
+    assert first == second
+    ids = {r[0] for r in spark.read.parquet(f"{data_root}/sf0.01/zone_lookup.parquet").select("LocationID").collect()}
+    assert set(first) <= ids
