@@ -263,3 +263,13 @@ def test_label_check_uses_new_york_hours(make_trips):
     assert got == sorted(
         [("morning", "morning", 1, True), ("night", "morning", 1, False), (None, None, 1, False)], key=repr
     )
+
+
+def test_zone_check_is_redone_for_new_files(spark, tmp_path, make_zones):
+    path = str(tmp_path / "zones")
+    make_zones(ZONES).write.parquet(path)
+    assert check_zones(spark.read.parquet(path)).rows == 4
+    assert check_zones(spark.read.parquet(path)).rows == 4
+    make_zones([ZONES[0], ZONES[0]]).write.mode("overwrite").parquet(path)
+    with pytest.raises(ValueError, match="repeats LocationID"):
+        check_zones(spark.read.parquet(path))
