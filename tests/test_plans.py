@@ -59,3 +59,28 @@ def test_top_k_is_bounded(spark, small):
 
 def test_rank_cut_before_window_shuffle(spark, small):
     assert "WindowGroupLimit" in plan(jobs.top_dropoff_boroughs(spark, small))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.merge_trips_zones,
+        jobs.monthly_business_totals,
+        jobs.top_pickup_boroughs,
+        jobs.top_dropoff_boroughs,
+        jobs.top_earning_routes,
+        jobs.time_of_day_averages,
+        jobs.earnings_per_mile_by_time_of_day,
+        jobs.january_daily_wait,
+        jobs.borough_time_counts_in_range,
+        jobs.evening_trips_by_borough,
+        jobs.brooklyn_to_staten_island_count,
+        jobs.top_routes_by_business,
+        jobs.trip_quality_report,
+        jobs.normalize_trip_labels,
+        jobs.fare_consistency_check,
+    ],
+)
+def test_one_trip_scan_per_report(spark, small, job):
+    text = plan(job(spark, small))
+    assert text.count("trip_records.parquet") == 1
