@@ -1,0 +1 @@
+"""Structured Streaming jobs over trip files as they land."""
