@@ -181,3 +181,20 @@ def test_clusters_are_reproducible(spark, data_root):
     assert first == second
     ids = {r[0] for r in spark.read.parquet(f"{data_root}/sf0.01/zone_lookup.parquet").select("LocationID").collect()}
     assert set(first) <= ids
+
+
+def test_pay_quantiles_within_rank_bound(spark, small):
+    got = {(r["business"], r["time_of_day"]): r for r in jobs.approx_pay_quantiles_by_time_of_day(spark, small).collect()}
+    sql = PARSED_TRIPS_SQL + " SELECT business, time_of_day, CAST(pay AS DOUBLE) AS p FROM t WHERE pay IS NOT NULL"
+    exact = connect(small).sql(sql).df()
+    groups = exact.groupby(["business", "time_of_day"], dropna=False)["p"]
+    assert len(got) == groups.ngroups
+    for (business, label), values in groups:
+        key = (None if pd.isna(business) else business, None if pd.isna(label) else label)
+        row = got[key]
+        v = np.sort(values.to_numpy())
+        n = len(v)
+        assert row["n_values"] == n
+        for p, col in [(0.25, "p25_pay"), (0.5, "p50_pay"), (0.75, "p75_pay"), (0.95, "p95_pay")]:
+            ranks = np.nonzero(v == row[col])[0] + 1
+            assert ranks.size > 0 and min(abs(ranks - math.ceil(p * n))) <= 0.01 * n + 1e-9
