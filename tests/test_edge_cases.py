@@ -97,6 +97,8 @@ def test_month_ignores_year_unless_asked(make_trips):
     assert rows(monthly.monthly_trip_counts(trips)) == [("Uber-1", "Uber", 1, 2)]
     by_year = sorted(r["business_month"] for r in monthly.monthly_totals(trips, by_year=True).collect())
     assert by_year == ["Uber-2023-01", "Uber-2024-01"]
+    only_2024 = monthly.monthly_totals(trips, year=2024).collect()
+    assert [(r["business_month"], r["trip_count"]) for r in only_2024] == [("Uber-1", 1)]
 
 
 def test_null_route_is_one_group(make_trips, make_zones):

@@ -124,10 +124,12 @@ def monthly_driver_pay(spark: SparkSession, data_dir: str, output: str | None =
     return result
 
 
-def monthly_business_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def monthly_business_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int | None = None
+) -> DataFrame:
     """Trips, profit and pay per business and month in one pass; optionally one CSV file
-    (failing if ``output`` exists)."""
-    result = monthly.monthly_totals(_trips(spark, data_dir))
+    (failing if ``output`` exists). ``year`` keeps one calendar year."""
+    result = monthly.monthly_totals(_trips(spark, data_dir), year=year)
     if output:
         write_single_csv(result, output, mode="errorifexists")
     return result
