@@ -404,9 +404,14 @@ def normalize_trip_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.normalize_labels(_trips(spark, data_dir))
 
 
-def out_of_period_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips with an unreadable request date or one outside January-May 2023."""
-    return quality.out_of_period_trips(_trips(spark, data_dir))
+def out_of_period_trips(
+    spark: SparkSession,
+    data_dir: str,
+    start: _dt.date = _dt.date(2023, 1, 1),
+    end: _dt.date = _dt.date(2023, 5, 31),
+) -> DataFrame:
+    """Trips with an unreadable request date or one outside the study period (inclusive)."""
+    return quality.out_of_period_trips(_trips(spark, data_dir), start, end)
 
 
 def hourly_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
