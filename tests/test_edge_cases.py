@@ -275,3 +275,13 @@ def test_zone_check_is_redone_for_new_files(spark, tmp_path, make_zones):
     make_zones([ZONES[0], ZONES[0]]).write.mode("overwrite").parquet(path)
     with pytest.raises(ValueError, match="repeats LocationID"):
         check_zones(spark.read.parquet(path))
+
+
+def test_object_store_settings():
+    from tripcraft.sources.files import object_store_conf
+
+    # Made-up endpoint and credentials.
+    conf = object_store_conf("http://store.example:9000", "made-up-key", "made-up-secret", tls=False)
+    assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store.example:9000"
+    assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"

@@ -144,3 +144,21 @@ def enable_checkpoints(spark: SparkSession) -> str:
     folder = f"{work_dir(spark)}/checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def object_store_conf(
+    endpoint: str, access_key: str, secret_key: str, path_style: bool = True, tls: bool = True
+) -> dict[str, str]:
+    """Spark settings for an S3-compatible object store, to pass to the session builder.
+
+    ``SparkSession.builder.config(map=object_store_conf(...))`` makes ``s3a://``
+    paths work with every reader and writer here (the cluster needs the
+    ``hadoop-aws`` jars). Credentials are taken as arguments only.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.access.key": access_key,
+        "spark.hadoop.fs.s3a.secret.key": secret_key,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(tls).lower(),
+    }
