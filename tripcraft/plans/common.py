@@ -73,8 +73,8 @@ WITH raw_trips AS (
     CASE WHEN raw_secs BETWEEN -62135596800 AND 253402300799 THEN raw_secs END AS secs,
     CASE WHEN raw_secs BETWEEN -62135596800 AND 253402300799
          THEN DATE '1970-01-01' + CAST(floor(raw_secs / 86400) AS INTEGER) END AS rdate,
-    month(CASE WHEN raw_secs BETWEEN -62135596800 AND 253402300799
-         THEN DATE '1970-01-01' + CAST(floor(raw_secs / 86400) AS INTEGER) END) AS m
+    CAST(month(CASE WHEN raw_secs BETWEEN -62135596800 AND 253402300799
+         THEN DATE '1970-01-01' + CAST(floor(raw_secs / 86400) AS INTEGER) END) AS INTEGER) AS m
   FROM raw_trips
 )
 """

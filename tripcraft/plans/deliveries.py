@@ -124,7 +124,8 @@ ranked AS (
   SELECT f.file_id, row_number() OVER (PARTITION BY f.file_path
            ORDER BY coalesce(c.n, 0) DESC, f.landed_at, f.file_id) AS rn
   FROM trip_files f LEFT JOIN counts c USING (file_id))
-SELECT * FROM trip_records WHERE file_id IN (SELECT file_id FROM ranked WHERE rn = 1)
+SELECT business, pickup_location, dropoff_location, trip_length, request_to_pickup, total_ride_time, on_scene_to_pickup, on_scene_to_dropoff, time_of_day, date, passenger_fare, driver_total_pay, rideshare_profit, hourly_rate, dollars_per_mile, file_id, timezone('UTC', loaded_at) AS loaded_at
+FROM trip_records WHERE file_id IN (SELECT file_id FROM ranked WHERE rn = 1)
 """
 
 FILE_ROW_RECONCILIATION_SQL = """
@@ -135,7 +136,7 @@ SELECT f.file_id, f.file_path, f.declared_rows, coalesce(c.n, 0) AS loaded_rows,
             WHEN coalesce(c.n, 0) = f.declared_rows THEN 'match' ELSE 'mismatch' END AS status
 FROM trip_files f LEFT JOIN counts c USING (file_id)
 UNION ALL
-SELECT NULL, NULL, NULL, sum(n), NULL, 'orphan' FROM counts
+SELECT NULL, NULL, NULL, CAST(sum(n) AS BIGINT), NULL, 'orphan' FROM counts
 WHERE file_id NOT IN (SELECT file_id FROM trip_files) HAVING count(*) > 0
 """
 

@@ -324,7 +324,10 @@ FROM trip_records"""
     + ")"
 )
 
-DEDUP_EXACT_TRIP_ROWS_SQL = "SELECT *, count(*) AS copies FROM trip_records GROUP BY ALL"
+DEDUP_EXACT_TRIP_ROWS_SQL = (
+    "SELECT business, pickup_location, dropoff_location, trip_length, request_to_pickup, total_ride_time, on_scene_to_pickup, on_scene_to_dropoff, time_of_day, date, passenger_fare, driver_total_pay, rideshare_profit, hourly_rate, dollars_per_mile, file_id, timezone('UTC', loaded_at) AS loaded_at, count(*) AS copies "
+    "FROM trip_records GROUP BY ALL"
+)
 
 NORMALIZE_TRIP_LABELS_SQL = """
 SELECT field, raw_value,
@@ -387,12 +390,12 @@ TYPED_TRIPS_SQL = (
     + "SELECT business, pickup_location, dropoff_location, "
     + ", ".join(_NUM.format(c=c, t="DECIMAL(18,6)") + f" AS {c}" for c in
                 ["trip_length", "request_to_pickup", "total_ride_time", "on_scene_to_pickup", "on_scene_to_dropoff"])
-    + ", time_of_day, to_timestamp(secs) AS request_time, rdate AS request_date, "
+    + ", time_of_day, timezone('UTC', to_timestamp(secs)) AS request_time, rdate AS request_date, "
     + ", ".join(_NUM.format(c=c, t="DECIMAL(18,6)") + f" AS {c}" for c in
                 ["passenger_fare", "driver_total_pay", "rideshare_profit"])
     + ", "
     + ", ".join(_NUM.format(c=c, t="DOUBLE") + f" AS {c}" for c in ["hourly_rate", "dollars_per_mile"])
-    + ", file_id, loaded_at FROM t"
+    + ", file_id, timezone('UTC', loaded_at) AS loaded_at FROM t"
 )
 
 FARE_CONSISTENCY_CHECK_SQL = (
