@@ -454,10 +454,12 @@ def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_file_ingest(
     spark: SparkSession, data_dir: str, target: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Load not-yet-loaded files batch by batch into ``target`` and return the loaded table."""
+    """Load not-yet-loaded files batch by batch into ``target`` (which keeps every trip
+    column) and return the loaded rows' file, business, pickup, date, pay and batch time."""
     target = target or state_dir(spark, "incremental_file_ingest", data_dir)
     ingest.ingest_new_files(_trips(spark, data_dir), _files(spark, data_dir), target, max_files)
-    return ingest.loaded_table(spark, target, [*TRIP_FIELDS, *LOAD_FIELDS])
+    loaded = ingest.loaded_table(spark, target, [*TRIP_FIELDS, *LOAD_FIELDS])
+    return loaded.select(*ingest.LOADED_REPORT_COLUMNS)
 
 
 def upsert_monthly_totals(
