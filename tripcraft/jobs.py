@@ -275,6 +275,11 @@ def intra_vs_inter_borough_trips(spark: SparkSession, data_dir: str) -> DataFram
     return routes.intra_vs_inter_borough(_trips(spark, data_dir), _zones(spark, data_dir))
 
 
+def route_duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride time, length and speed per borough route and New York local hour."""
+    return routes.route_duration_by_hour(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
 def airport_trips_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly airport trips by direction with mean fare and length."""
     return routes.airport_trips_summary(_trips(spark, data_dir), _zones(spark, data_dir))
