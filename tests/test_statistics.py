@@ -198,3 +198,26 @@ def test_pay_quantiles_within_rank_bound(spark, small):
         for p, col in [(0.25, "p25_pay"), (0.5, "p50_pay"), (0.75, "p75_pay"), (0.95, "p95_pay")]:
             ranks = np.nonzero(v == row[col])[0] + 1
             assert ranks.size > 0 and min(abs(ranks - math.ceil(p * n))) <= 0.01 * n + 1e-9
+
+
+def test_borough_hour_wait_percentiles_within_rank_bound(spark, small):
+    from tripcraft.plans.common import ZONED_TRIPS_SQL
+
+    got = {
+        (r["pickup_borough"], r["local_hour"]): r
+        for r in jobs.wait_percentiles_by_borough_and_hour(spark, small).collect()
+    }
+    sql = ZONED_TRIPS_SQL + """
+        SELECT pb, CAST(hour(timezone('America/New_York', to_timestamp(secs))) AS INTEGER) AS h, CAST(wait AS DOUBLE) AS w
+        FROM e WHERE secs IS NOT NULL AND wait IS NOT NULL"""
+    exact = connect(small).sql(sql).df()
+    groups = exact.groupby(["pb", "h"], dropna=False)["w"]
+    assert len(got) == groups.ngroups
+    for (borough, hour), values in groups:
+        row = got[(None if pd.isna(borough) else borough, int(hour))]
+        v = np.sort(values.to_numpy())
+        n = len(v)
+        assert row["n_values"] == n
+        for p, col in [(0.5, "p50_wait"), (0.9, "p90_wait")]:
+            ranks = np.nonzero(v == row[col])[0] + 1
+            assert ranks.size > 0 and min(abs(ranks - math.ceil(p * n))) <= 0.01 * n + 1e-9

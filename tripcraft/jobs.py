@@ -508,6 +508,11 @@ def approx_wait_quantiles_by_day(spark: SparkSession, data_dir: str) -> DataFram
     return statistics.approx_wait_quantiles_by_day(_trips(spark, data_dir))
 
 
+def wait_percentiles_by_borough_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate waiting-time percentiles per pickup borough and New York local hour."""
+    return statistics.wait_percentiles_by_borough_and_hour(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
 def approx_pay_quantiles_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate driver pay percentiles per business and label."""
     return statistics.approx_pay_quantiles_by_time_of_day(_trips(spark, data_dir))

@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcraft.functions.parsing import to_double
+from tripcraft.functions.parsing import local_hour, to_double
 from tripcraft.functions.labels import BUSINESSES
 from tripcraft.operators.lookup import ZoneLookup
 from tripcraft.plans.common import (
     PARSED_TRIPS_SQL,
     REQUEST_DATE,
+    REQUEST_SECONDS,
     request_month,
     with_request_fields,
     with_zones,
@@ -79,6 +80,28 @@ def approx_wait_quantiles_by_day(trips: DataFrame, tz: str = "UTC") -> DataFrame
     )
 
 
+def wait_percentiles_by_borough_and_hour(
+    trips: DataFrame, zones: ZoneLookup | DataFrame | None, tz: str = "America/New_York"
+) -> DataFrame:
+    """Approximate median and 90th percentile of waiting time per pickup borough and local hour.
+
+    Rows with an unreadable date or wait are left out; a NULL borough is a
+    borough of its own. Each value is one of the group's waits whose rank is
+    within n / 10000 of the exact rank.
+    """
+    t = with_zones(with_request_fields(trips), zones, roles=("pickup",)).withColumn(
+        "_wait", to_double("request_to_pickup")
+    )
+    t = t.where(F.col(REQUEST_SECONDS).isNotNull() & F.col("_wait").isNotNull())
+    q = F.percentile_approx("_wait", [0.5, 0.9], QUANTILE_ACCURACY)
+    agg = t.groupBy(
+        F.col("Pickup_Borough").alias("pickup_borough"), local_hour(F.col(REQUEST_SECONDS), tz).alias("local_hour")
+    ).agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))
+    return agg.select(
+        "pickup_borough", "local_hour", "n_values", F.col("_q")[0].alias("p50_wait"), F.col("_q")[1].alias("p90_wait")
+    )
+
+
 def approx_pay_quantiles_by_time_of_day(trips: DataFrame) -> DataFrame:
     """Approximate quartiles and 95th percentile of driver pay per business and label."""
     t = trips.withColumn("_pay", to_double("driver_total_pay")).where(F.col("_pay").isNotNull())
