@@ -451,6 +451,11 @@ def file_landing_latency(spark: SparkSession, data_dir: str, max_days: int = 7)
     return deliveries.file_landing_latency(_files(spark, data_dir), max_days)
 
 
+def late_file_impact(spark: SparkSession, data_dir: str, max_days: int = 7) -> DataFrame:
+    """Trips and driver pay per business-month that arrived in late files."""
+    return deliveries.late_file_impact(_trips(spark, data_dir), _files(spark, data_dir), max_days)
+
+
 def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per file whose request month is not the file's month."""
     return deliveries.late_trip_report(_trips(spark, data_dir), _files(spark, data_dir))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcraft.functions.parsing import epoch_seconds, utc_date, year_month
-from tripcraft.plans.common import PARSED_TRIPS_SQL
+from tripcraft.functions.parsing import epoch_seconds, exact_sum, label, to_decimal, utc_date, year_month
+from tripcraft.plans.common import PARSED_TRIPS_SQL, request_month, with_request_fields
 
 
 def rows_per_file(trips: DataFrame) -> DataFrame:
@@ -118,6 +118,35 @@ def late_trip_report(trips: DataFrame, files: DataFrame) -> DataFrame:
     ).select("file_id", "period", "request_month", "trip_count")
 
 
+def late_file_impact(trips: DataFrame, files: DataFrame, max_days: int = 7) -> DataFrame:
+    """How much of each business-month arrived in late files.
+
+    A file is late when it landed more than ``max_days`` after the end of its
+    period. Per business_month (business as stored, '-', month number of the
+    UTC request date; NULL when either part is), trips of manifest files are
+    counted in all and in late files, with exact driver pay for both. Trips
+    are first reduced to one row per (file, business_month); only those rows
+    meet the manifest.
+    """
+    t = with_request_fields(trips)
+    key = label("business", "-", request_month())
+    per_file = t.groupBy("file_id", key.alias("business_month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(to_decimal("driver_total_pay")).alias("_pay")
+    )
+    lateness = file_landing_latency(files, max_days).select("file_id", "late")
+    if files.count() <= MAX_BROADCAST_FILES:
+        lateness = F.broadcast(lateness)
+    joined = per_file.join(lateness, "file_id")
+    late = F.col("late")
+    sums = joined.groupBy("business_month").agg(
+        F.sum("_n").alias("trip_count"),
+        F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_trips"),
+        exact_sum(F.col("_pay")).alias("total_driver_pay"),
+        exact_sum(F.when(late, F.col("_pay"))).alias("late_driver_pay"),
+    )
+    return sums.withColumn("late_share", F.col("late_trips") / F.col("trip_count"))
+
+
 DEDUP_RESENT_FILES_SQL = """
 WITH counts AS (SELECT file_id, count(*) AS n FROM trip_records GROUP BY 1),
 ranked AS (
@@ -156,3 +185,20 @@ WHERE t.rdate IS NULL OR strftime(t.rdate, '%Y-%m') <> f.period
 GROUP BY 1, 2, 3
 """
 )
+
+LATE_FILE_IMPACT_SQL = (
+    PARSED_TRIPS_SQL
+    + """
+, f AS (
+  SELECT file_id,
+         date_diff('day', last_day(CAST(period || '-01' AS DATE)), CAST(timezone('UTC', landed_at) AS DATE)) > 7 AS late
+  FROM trip_files)
+SELECT t.business || '-' || CAST(t.m AS VARCHAR) AS business_month, count(*) AS trip_count,
+       count(*) FILTER (WHERE f.late) AS late_trips,
+       CAST(sum(t.pay) AS DOUBLE) AS total_driver_pay,
+       CAST(sum(t.pay) FILTER (WHERE f.late) AS DOUBLE) AS late_driver_pay,
+       CAST(count(*) FILTER (WHERE f.late) AS DOUBLE) / count(*) AS late_share
+FROM t JOIN f ON t.file_id = f.file_id
+GROUP BY 1
+"""
+)
