@@ -27,8 +27,11 @@ def available_reports() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="tripcraft", description="Run one trip report.")
-    parser.add_argument("report", choices=available_reports())
+    reports = available_reports()
+    parser = argparse.ArgumentParser(
+        prog="tripcraft", description="Run one trip report.", epilog="reports: " + ", ".join(reports)
+    )
+    parser.add_argument("report", choices=reports, metavar="report", help="name of the report to run")
     parser.add_argument("data_dir", help="folder holding <table>.parquet files")
     parser.add_argument("--output", help="write the result as CSV with a header to this folder")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
