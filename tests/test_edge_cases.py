@@ -285,3 +285,23 @@ def test_object_store_settings():
     assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store.example:9000"
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+
+
+def test_late_file_boundary(spark, make_trips):
+    from tripcraft.plans import deliveries
+
+    # Made-up manifest: January files landing 7 and 8 days after 31 January.
+    files = spark.createDataFrame(
+        [
+            (1, "a.csv", "Uber", "2023-01", dt.datetime(2023, 2, 7, 23, 0, tzinfo=dt.timezone.utc), 1, 10),
+            (2, "b.csv", "Uber", "2023-01", dt.datetime(2023, 2, 8, 1, 0, tzinfo=dt.timezone.utc), 1, 10),
+        ],
+        "file_id bigint, file_path string, business string, period string, landed_at timestamp, "
+        "declared_rows bigint, byte_size bigint",
+    )
+    trips = make_trips([{"file_id": 1}, {"file_id": 2, "driver_total_pay": "5.00"}, {"file_id": 3}])
+    latency = {r["file_id"]: (r["days_after"], r["late"]) for r in deliveries.file_landing_latency(files).collect()}
+    assert latency == {1: (7, False), 2: (8, True)}
+    (row,) = deliveries.late_file_impact(trips, files).collect()
+    assert (row["business_month"], row["trip_count"], row["late_trips"]) == ("Uber-1", 2, 1)
+    assert (row["total_driver_pay"], row["late_driver_pay"], row["late_share"]) == (17.0, 5.0, 0.5)
