@@ -97,3 +97,22 @@ def test_command_line_runs_a_report(spark, data_root, tmp_path):
     written = spark.read.option("header", True).csv(str(out))
     assert written.columns == ["business_month", "business", "month", "trip_count"]
     assert written.count() == monthly.monthly_trip_counts(read_table(spark, f"{data_root}/sf0.001", "trip_records")).count()
+
+
+def test_dropped_deliveries_partition_the_manifest(spark, data_root, tmp_path):
+    from tripcraft.plans import deliveries
+
+    data_dir = f"{data_root}/sf0.01"
+    trips = read_table(spark, data_dir, "trip_records")
+    files = read_table(spark, data_dir, "trip_files")
+    dropped = {r["file_id"]: r for r in deliveries.dropped_deliveries(trips, files).collect()}
+    kept_rows = deliveries.dedup_resent_files(trips, files)
+    kept_ids = {r[0] for r in kept_rows.select("file_id").distinct().collect()}
+    assert dropped and not (set(dropped) & kept_ids)
+    paths = {r["file_path"] for r in files.collect()}
+    assert len(paths) == files.count() - len(dropped)
+    loaded = {r[0]: r[1] for r in trips.groupBy("file_id").count().collect()}
+    assert all(r["row_count"] == loaded.get(fid, 0) for fid, r in dropped.items())
+    out = str(tmp_path / "dropped")
+    jobs.dedup_resent_files(spark, data_dir, dropped_output=out)
+    assert spark.read.option("header", True).csv(out).count() == len(dropped)
