@@ -116,3 +116,14 @@ def test_dropped_deliveries_partition_the_manifest(spark, data_root, tmp_path):
     out = str(tmp_path / "dropped")
     jobs.dedup_resent_files(spark, data_dir, dropped_output=out)
     assert spark.read.option("header", True).csv(out).count() == len(dropped)
+
+
+def test_report_write_paths(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    ranking = jobs.top_dropoff_boroughs(spark, data_dir, output=str(tmp_path / "ranking"))
+    assert spark.read.option("header", True).csv(str(tmp_path / "ranking")).count() == ranking.count()
+    for job, name in [(jobs.monthly_trip_counts, "counts"), (jobs.monthly_driver_pay, "pay")]:
+        result = job(spark, data_dir, output=str(tmp_path / name))
+        parts = [p for p in (tmp_path / name).iterdir() if p.name.endswith(".csv")]
+        assert len(parts) == 1
+        assert spark.read.option("header", True).csv(str(tmp_path / name)).count() == result.count()
