@@ -57,3 +57,16 @@ def test_upsert_equals_one_pass_totals(spark, data_root, tmp_path):
     )
     latest = files.agg(F.max("landed_at")).first()[0]
     assert summary.agg(F.max("last_loaded_at")).first()[0] == latest
+
+
+def test_jobs_are_idempotent_across_calls(spark, data_root):
+    from tripcraft import jobs
+
+    data_dir = f"{data_root}/sf0.001"
+    first = jobs.incremental_file_ingest(spark, data_dir, max_files=4).collect()
+    second = jobs.incremental_file_ingest(spark, data_dir, max_files=4).collect()
+    assert_same_rows(first, second)
+    assert len(first) == spark.read.parquet(f"{data_dir}/trip_records.parquet").count()
+    summary_first = jobs.upsert_monthly_totals(spark, data_dir).collect()
+    summary_second = jobs.upsert_monthly_totals(spark, data_dir).collect()
+    assert_same_rows(summary_first, summary_second)
