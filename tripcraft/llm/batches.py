@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,3 +27,22 @@ def fold(key: str, folds: int) -> Column:
 def sha256_of_list(values: Column) -> Column:
     """Lowercase hex digest of the values' decimal or text forms joined by commas."""
     return F.sha2(F.concat_ws(",", values), 256)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.Table]:
+    """Tables in which no group is cut, from batches sorted by the group's columns."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = [batch.column(name) for name in columns]
+        last = [key[-1] for key in keys]
+        cut = batch.num_rows - 1
+        while cut and all(key[cut - 1] == value for key, value in zip(keys, last, strict=True)):
+            cut -= 1
+        if cut or (waiting and any(waiting[-1].column(n)[-1] != v for n, v in zip(columns, last, strict=True))):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
