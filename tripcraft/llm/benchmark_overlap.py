@@ -111,6 +111,7 @@ def find_overlaps(
     item_text: str = "text",
     window: int = WINDOW_WORDS,
     round_bytes: int = ROUND_BYTES,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Per document row: its key, n_words, n_hit (words inside any occurrence of a window) and the sorted items.
 
@@ -118,7 +119,8 @@ def find_overlaps(
     without a key marks words but can't be named. Repeated rows, of either
     table, are judged one by one. Only the named columns are read, and rows
     are never moved between machines. The benchmark is sent to the executors
-    in rounds of about round_bytes.
+    in rounds of about round_bytes. With whole_rows, the column row holds the
+    document's columns in place of its key.
     """
     items = benchmark.select(F.col(item_key).cast("string").alias("item"), F.col(item_text).cast("binary").alias("content"))
     size = items.agg(F.sum(F.length("content"))).first()[0] or 0
@@ -148,11 +150,14 @@ def find_overlaps(
                     pa.array([int(hit.sum()) for hit in hits], pa.int64()),
                     pa.array([sorted(names) for names in found], pa.list_(pa.string())),
                 ],
-                names=[key, "n_words", "n_hit", "items"],
+                names=[name, "n_words", "n_hit", "items"],
             )
 
-    kind = documents.schema[key].dataType.simpleString()
-    return documents.select(key, text).mapInArrow(scan, f"`{key}` {kind}, n_words long, n_hit long, items array<string>")
+    name = "row" if whole_rows else key
+    carried = F.struct(*documents.columns) if whole_rows else F.col(key)
+    rows = documents.select(carried.alias(name), F.col(text).alias("content"))
+    kind = rows.schema[name].dataType.simpleString()
+    return rows.mapInArrow(scan, f"`{name}` {kind}, n_words long, n_hit long, items array<string>")
 
 
 def benchmark_overlap_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.llm.batches import as_bytes, fold, read_table
@@ -185,6 +186,22 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, fit_rows: int = FIT_RO
     return model
 
 
+def train_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
+    """A model for other texts, fitted as in score_quality."""
+    known = labels.select(F.col(key).alias("key"), F.col(label).alias("label"))
+    return fit_quality(with_statistics(documents, key, text).checkpoint(), known)
+
+
+def quality_of(text: str, model: QualityModel) -> Column:
+    """A column with the score of each text by a fitted model; a null text is an empty one."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.stack([statistics_of((text or "").encode()) for text in texts]))) if len(texts) else pd.Series(dtype=float)
+
+    return score(text)
+
+
 def score_quality(
     documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality"
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -265,14 +266,15 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def cut_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+def cut_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """The documents with a column cut: struct (kept, n_bytes, n_removed, n_spans), kept being the bytes that are left.
 
     Texts count as UTF-8 bytes, and what is left may begin or end inside a
     character. All copies of a string go, the first one included. A null text is
     empty. Rows are judged one by one, so a long text that is repeated in another
     row goes as a whole. All columns of the documents are kept; none may be
-    called cut.
+    called cut. With as_text, kept is text, without the characters that were cut
+    in two.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     texts = documents.select(F.xxhash64(content, F.length(content)).alias("text_id"), content.alias("text"))
@@ -282,10 +284,8 @@ def cut_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH)
         .withColumnRenamed("text_id", "spans_of")
     )
 
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def cut(texts, found):
-        import pandas as pd
-
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
         for text, spans in zip(texts, found, strict=True):
             whole, kept, end, runs = text.encode(), [], 0, 0
@@ -296,7 +296,7 @@ def cut_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH)
                 end = max(end, span["end"])
             kept.append(whole[end:])
             left = b"".join(kept)
-            rows.append((left, len(whole), len(whole) - len(left), runs))
+            rows.append((left.decode("utf-8", "ignore") if as_text else left, len(whole), len(whole) - len(left), runs))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     joined = documents.join(spans, F.xxhash64(content, F.length(content)) == F.col("spans_of"), "left")
