@@ -12,7 +12,8 @@ or more. Every link is found:
    pairs that can still link: the overlap of two sets is at most the sum of the
    smaller counts, and that of a set with a whole branch at most the sum over
    the branch's largest counts.
-4. The shingles of the pairs left are compared.
+4. The pairs left are tested again with more groups, and then all their shingles
+   are compared.
 
 Sets are first compared with one set at each shingle only. That joins nearly
 all near copies, and the tree then has to look only for pairs in different
@@ -25,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,9 @@ from tripcraft.llm.word_hashes import mix, word_hashes
 
 SHINGLE_WORDS = 5
 #: Hash groups of the count vectors.
-GROUPS = 32
+GROUPS = 128
+#: A count of this or more is stored as this, and read as unlimited.
+MOST = 255
 #: A shingle in at least this many sets, or in a millionth of all, counts as frequent.
 FREQUENT = 64
 MOST_FREQUENT = 1_000_000
@@ -64,29 +68,38 @@ def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
 
 
 def set_id(shingles: np.ndarray) -> int:
-    """A 64-bit name of a set, equal for equal sets."""
-    with np.errstate(over="ignore"):
-        total = mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64)
-    return int(mix(np.array([total]))[0].astype(np.int64))
+    """A signed 64-bit name of a set, equal for equal sets."""
+    name = xxhash.xxh3_64_intdigest(shingles.tobytes())
+    return name - (name >> 63 << 64)
 
 
-def count_vector(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles % np.uint64(GROUPS)).astype(np.intp), minlength=GROUPS).astype(np.uint32)
+def group_counts(shingles: np.ndarray, groups: int) -> bytes:
+    """How many shingles fall into each of a power of two of hash groups."""
+    counts = np.bincount((shingles % np.uint64(groups)).astype(np.intp), minlength=groups)
+    return np.minimum(counts, MOST).astype(np.uint8).tobytes()
+
+
+def read_counts(content: bytes) -> np.ndarray:
+    counts = np.frombuffer(content, np.uint8).astype(np.int64)
+    counts[counts == MOST] = 1 << 40
+    return counts
 
 
 def describe_sets(documents: DataFrame) -> DataFrame:
-    """Rows (key, set, size, counts) for the documents (key, text), and rows (token, times) for shingles in several sets of a batch."""
+    """Rows (key, set, size, counts, fine) for the documents (key, text), and rows (token, times) for shingles in several sets of a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, sizes, counts, seen = [], [], [], {}
+            names, sizes, counts, fine, seen = [], [], [], [], {}
             for shingles in shingle_sets(as_bytes(batch.column(1))):
                 names.append(set_id(shingles) if len(shingles) else None)
                 sizes.append(len(shingles))
-                counts.append(count_vector(shingles).tobytes())
+                counts.append(group_counts(shingles, GROUPS))
+                fine.append(group_counts(shingles, 1 << (len(shingles) // 2).bit_length()))
                 seen.setdefault(names[-1], shingles)
             tokens, times = np.unique(np.concatenate([*seen.values(), np.empty(0, np.uint64)]), return_counts=True)
-            tokens, times = tokens[times > 2].astype(np.int64), times[times > 2]
+            often = times >= (3 if batch.num_rows > 1000 else 2)
+            tokens, times = tokens[often].astype(np.int64), times[often]
             more, rows = pa.nulls(len(tokens)), pa.nulls(len(names))
             both = lambda own, other, kind: pa.concat_arrays([pa.array(own, kind), other.cast(kind)])
             yield pa.RecordBatch.from_arrays(
@@ -95,14 +108,15 @@ def describe_sets(documents: DataFrame) -> DataFrame:
                     both(names, more, pa.int64()),
                     both(sizes, more, pa.int64()),
                     both(counts, more, pa.binary()),
+                    both(fine, more, pa.binary()),
                     pa.concat_arrays([rows.cast(pa.int64()), pa.array(tokens)]),
                     pa.concat_arrays([rows.cast(pa.int64()), pa.array(times.astype(np.int64))]),
                 ],
-                names=["key", "set", "size", "counts", "token", "times"],
+                names=["key", "set", "size", "counts", "fine", "token", "times"],
             )
 
     kind = documents.schema["key"].dataType.simpleString()
-    return documents.mapInArrow(run, f"key {kind}, set long, size long, counts binary, token long, times long")
+    return documents.mapInArrow(run, f"key {kind}, set long, size long, counts binary, fine binary, token long, times long")
 
 
 def first_shingles(documents: DataFrame, frequent: dict[str, np.ndarray]) -> DataFrame:
@@ -173,7 +187,7 @@ def can_link(counts: np.ndarray, others: np.ndarray, sizes: np.ndarray, other_si
 
 
 def vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int64)
+    return read_counts(b"".join(column.to_pylist())).reshape(-1, GROUPS)
 
 
 def search_shingles(members: DataFrame) -> DataFrame:
@@ -224,8 +238,26 @@ def search_shingles(members: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
+def refine(pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that can also link by their fine counts, which tell large sets apart."""
+    side = lambda name: owners.select(F.col("set").alias(name), F.col("fine").alias(f"fine_{name}"), F.col("size").alias(f"size_{name}"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passed = []
+            columns = [batch.column(name).to_pylist() for name in ("fine_a", "fine_b", "size_a", "size_b")]
+            for of_a, of_b, size_a, size_b in zip(*columns, strict=True):
+                groups = min(len(of_a), len(of_b))
+                a, b = (read_counts(x).reshape(-1, groups).sum(axis=0) for x in (of_a, of_b))
+                passed.append(bool(can_link(a, b, size_a, size_b)))
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
+
+
 def linked_pairs(pairs: DataFrame, documents: DataFrame, owners: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets whose Jaccard similarity is 0.8 or more, by comparing all their shingles."""
+    pairs = refine(pairs, owners).checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(owners.select("set", "key"), "set").select("key").distinct()
     if wanted.count() <= SENT_IDS:
         wanted = F.broadcast(wanted)
@@ -259,7 +291,7 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     """
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     described = describe_sets(texts).checkpoint()
-    rows = described.where("size is not null").select("key", "set", "size", "counts")
+    rows = described.where("size is not null").select("key", "set", "size", "counts", "fine")
     total = rows.agg(F.sum("size")).first()[0] or 0
     # At most MOST_FREQUENT shingles can be in so many sets.
     frequent = (
@@ -273,10 +305,10 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     meetings = (
         first_shingles(texts, {"tokens": tokens[order], "levels": levels})
         .withColumns({"leader": F.min("set").over(at_token), "last": F.max("set").over(at_token), "members": F.count("*").over(at_token)})
-        .where("leader < last").select("token", "set", "leader", "members").distinct().checkpoint()
+        .where("leader < last").select("token", "set", "leader", "members").checkpoint()
     )
     owners = rows.where("set is not null").groupBy("set").agg(
-        F.min("key").alias("key"), F.first("size").alias("size"), F.first("counts").alias("counts")
+        F.min("key").alias("key"), F.first("size").alias("size"), F.first("counts").alias("counts"), F.first("fine").alias("fine")
     ).checkpoint()
 
     side = lambda name: owners.select(F.col("set").alias(name), F.col("size").alias(f"size_{name}"), F.col("counts").alias(f"counts_{name}"))
@@ -289,12 +321,12 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
             yield batch.select(["a", "b"]).filter(pa.array(passed))
 
     near = stars.join(side("a"), "a").where("size_a > 0").join(side("b"), "b").where("5 * size_a >= 4 * size_b and 5 * size_b >= 4 * size_a")
-    first_links = linked_pairs(near.mapInArrow(bound, "a long, b long").checkpoint(), texts, owners).checkpoint()
+    first_links = linked_pairs(near.mapInArrow(bound, "a long, b long"), texts, owners).checkpoint()
     joined = connected_components(first_links).withColumnRenamed("node", "set")
-    members = meetings.drop("leader").join(owners.drop("key").join(joined, "set", "left"), "set").withColumn(
+    members = meetings.drop("leader").join(owners.drop("key", "fine").join(joined, "set", "left"), "set").withColumn(
         "component", F.coalesce("component", "set")
     )
-    links = first_links.union(linked_pairs(search_shingles(members).checkpoint(), texts, owners))
+    links = first_links.union(linked_pairs(search_shingles(members), texts, owners))
     named = owners.select("set", "key").join(connected_components(links).withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set")
     )
