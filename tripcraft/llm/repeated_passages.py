@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcraft.llm.batches import as_bytes, read_table, whole_groups
+from tripcraft.llm.word_hashes import mix
 
 LENGTH = 200
 LEADER_BYTES = 32
@@ -143,11 +144,13 @@ def repeated_starts(content: np.ndarray, length: int) -> np.ndarray:
 
 
 def find_stretches(texts: DataFrame, length: int, wanted: np.ndarray | None, with_text: bool) -> DataFrame:
-    """Rows (text_id, leader, content, start, strings, stretch) for the texts (text_id, text).
+    """Rows (text_id, leader, content, start, strings, known, stretch) for the texts (text_id, text).
 
-    content is a hash of the stretch, whose text is only given if asked for. Of
-    equal texts in one partition, two stand for all. With wanted, sorted, only
-    stretches of those leaders are returned.
+    content is a hash of the stretch. Of equal texts in one partition, two stand
+    for all. From the third equal stretch of a batch on, a stretch is known to be
+    repeated; it gets a leader of its own, so that a very common one isn't
+    gathered in one task. With the texts of the stretches, only one of equal ones
+    is returned. With wanted, sorted, only stretches of those leaders are.
     """
     sent = texts.sparkSession.sparkContext.broadcast(wanted)
 
@@ -172,12 +175,25 @@ def find_stretches(texts: DataFrame, length: int, wanted: np.ndarray | None, wit
                     slices.extend(parts)
             columns = [np.concatenate([row[i] for row in found] or [np.empty(0, np.int64)]).astype(np.int64) for i in range(4)]
             content = np.array(names, np.uint64).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (columns[0], columns[1], content, columns[2], columns[3])), pa.array(slices if with_text else [None] * len(content), pa.binary())],
-                names=["text_id", "leader", "content", "start", "strings", "stretch"],
+            order = np.argsort(content, kind="stable")
+            first = np.searchsorted(content[order], content[order])
+            place = np.empty(len(order), np.int64)  # among the equal stretches of the batch
+            place[order] = np.arange(len(order)) - first
+            known = place > 1
+            own = mix((columns[0] ^ columns[2]).astype(np.uint64)).astype(np.int64)
+            leader = np.where(known, own, columns[1])
+            rows = pa.RecordBatch.from_arrays(
+                [
+                    *map(pa.array, (columns[0], leader, content, columns[2], columns[3], known)),
+                    pa.array(slices, pa.binary()) if with_text else pa.nulls(len(content), pa.binary()),
+                ],
+                names=["text_id", "leader", "content", "start", "strings", "known", "stretch"],
             )
+            yield rows.filter(pa.array(place == 0)) if with_text else rows
 
-    return texts.mapInArrow(run, "text_id long, leader long, content long, start long, strings long, stretch binary")
+    return texts.mapInArrow(
+        run, "text_id long, leader long, content long, start long, strings long, known boolean, stretch binary"
+    )
 
 
 def index_stretches(found: DataFrame, length: int) -> DataFrame:
@@ -243,8 +259,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     repeated = (
         find_stretches(texts, length, None, with_text=False).drop("stretch")
         .withColumns({"least": F.min("content").over(leader), "most": F.max("content").over(leader), "times": F.count("*").over(leader)})
-        .where("times > 1")
-        .withColumn("copies", F.count("*").over(content))
+        .where("times > 1 or known")
+        .withColumn("copies", F.when(F.col("known"), 2).otherwise(F.count("*").over(content)))
         .select("text_id", "leader", "content", "start", "strings", "copies", (F.col("least") < F.col("most")).alias("differ"))
         .checkpoint()
     )
