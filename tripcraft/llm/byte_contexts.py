@@ -31,8 +31,8 @@ ORDER = 5
 BITS, SYMBOLS = 9, 257
 #: Rows of a file that are counted and scored together.
 BLOCK_ROWS = 8192
-#: Text turned into symbols at once, in bytes.
-CHUNK = 1 << 21
+#: Text counted and scored at once, in bytes; each byte takes about fifty while it is worked on.
+COUNTED, SCORED = 1 << 21, 1 << 19
 #: Stands for the end of a text among the hashes of words.
 END = 0
 
@@ -52,11 +52,11 @@ def symbol_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return strings.astype(np.int64), counts
 
 
-def chunks(texts: list[bytes]) -> Iterator[slice]:
-    """Slices of the texts that hold about CHUNK bytes, or one longer text."""
+def chunks(texts: list[bytes], most: int) -> Iterator[slice]:
+    """Slices of the texts that hold at most so many bytes, or one longer text."""
     start, size = 0, 0
     for i, text in enumerate(texts):
-        if i > start and size + len(text) > CHUNK:
+        if i > start and size + len(text) > most:
             yield slice(start, i)
             start, size = i, 0
         size += len(text)
@@ -105,7 +105,7 @@ def count_blocks(texts: DataFrame, buckets: int) -> DataFrame:
                 parts: dict[bool, tuple[list, list]] = {False: ([], []), True: ([], [])}
                 for held in (False, True):
                     own = [contents[i] for i in np.flatnonzero((blocks == block) & (held_out == held))]
-                    for piece in chunks(own):
+                    for piece in chunks(own, COUNTED):
                         words = [*word_hashes(own[piece]), np.full(len(own[piece]), END, np.uint64)]
                         for is_word, items in ((False, symbol_strings(own[piece])[0]), (True, np.concatenate(words).astype(np.int64))):
                             found, times = np.unique(items, return_counts=True)
@@ -267,7 +267,7 @@ def score_texts(documents: DataFrame, block: Column, key: str = "doc_id", text:
             tables[is_word] = items[order], np.concatenate([unpack(x, np.float64) for x in part["values"].to_pylist()] or [[]])[order]
         contents = [content for piece in texts["text"].chunks for content in as_bytes(piece)]
         scores, n_tokens, n_known, base = [], [], [], []
-        for piece in chunks(contents):
+        for piece in chunks(contents, SCORED):
             items, values = tables[False]
             symbols, counts = symbol_strings(contents[piece])
             scores.append(np.add.reduceat(values[np.searchsorted(items, symbols)], np.cumsum(counts) - counts))

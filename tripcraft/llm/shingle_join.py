@@ -15,9 +15,10 @@ or more. Every link is found:
 4. The pairs left are tested again with more groups, and then all their shingles
    are compared.
 
-Sets are first compared with one set at each shingle only. That joins nearly
-all near copies, and the tree then has to look only for pairs in different
-components, however large a group of near copies is.
+Sets are first compared with one set at each shingle only, and then the closest
+pair of any two components that meet at a shingle. That joins nearly all near
+copies, so that the last search, for all pairs still in different components,
+finds few of them, however large a group of near copies is.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ SHINGLE_WORDS = 5
 GROUPS = 128
 #: A count of this or more is stored as this, and read as unlimited.
 MOST = 255
-#: A shingle in at least this many sets, or in a millionth of all, counts as frequent.
-FREQUENT = 64
+#: A shingle counted at least this often by batches that repeat it, and in a millionth of all, is frequent.
+FREQUENT = 16
 MOST_FREQUENT = 1_000_000
 #: Sets of one shingle that one task compares with as many others.
 TILE = 1000
@@ -190,12 +191,14 @@ def vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return read_counts(b"".join(column.to_pylist())).reshape(-1, GROUPS)
 
 
-def search_shingles(members: DataFrame) -> DataFrame:
+def search_shingles(members: DataFrame, closest: bool) -> DataFrame:
     """Distinct pairs (a, b) of sets in different components that meet at a shingle and can link.
 
     members has the columns token, members (sets at the token), set, size,
     counts and component. The sets of a very frequent shingle are dealt into
-    tiles, and each pair of tiles is searched on its own.
+    tiles, and each pair of tiles is searched on its own. With closest, only the
+    pair with the largest possible overlap is returned for two components that
+    meet in one search.
     """
     tiles = F.ceil(F.col("members") / TILE)
     dealt = (
@@ -231,7 +234,15 @@ def search_shingles(members: DataFrame) -> DataFrame:
             new = (column["component"][left] != column["component"][right]) & (
                 (column["low"][left] == column["high"][left]) | (column["tile"][left] != column["tile"][right])
             )
-            ends = np.sort(np.stack([column["set"][left[new]], column["set"][right[new]]]), axis=0)
+            left, right = left[new], right[new]
+            if closest:
+                low, high = np.sort([column["component"][left], column["component"][right]], axis=0)
+                overlap = np.minimum(counts[left], counts[right]).sum(axis=1)
+                order = np.lexsort((-overlap, high, low, group[left]))
+                same = np.all([np.diff(x[order]) == 0 for x in (group[left], low, high)], axis=0)
+                first = order[np.append(True, ~same)[: len(order)]]
+                left, right = left[first], right[first]
+            ends = np.sort(np.stack([column["set"][left], column["set"][right]]), axis=0)
             ends = np.unique(ends, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], names=["a", "b"])
 
@@ -321,12 +332,13 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
             yield batch.select(["a", "b"]).filter(pa.array(passed))
 
     near = stars.join(side("a"), "a").where("size_a > 0").join(side("b"), "b").where("5 * size_a >= 4 * size_b and 5 * size_b >= 4 * size_a")
-    first_links = linked_pairs(near.mapInArrow(bound, "a long, b long"), texts, owners).checkpoint()
-    joined = connected_components(first_links).withColumnRenamed("node", "set")
-    members = meetings.drop("leader").join(owners.drop("key", "fine").join(joined, "set", "left"), "set").withColumn(
-        "component", F.coalesce("component", "set")
-    )
-    links = first_links.union(linked_pairs(search_shingles(members), texts, owners))
+    links = linked_pairs(near.mapInArrow(bound, "a long, b long"), texts, owners).checkpoint()
+    for closest in (True, False):
+        joined = connected_components(links).withColumnRenamed("node", "set")
+        members = meetings.drop("leader").join(owners.drop("key", "fine").join(joined, "set", "left"), "set").withColumn(
+            "component", F.coalesce("component", "set")
+        )
+        links = links.union(linked_pairs(search_shingles(members, closest), texts, owners)).checkpoint()
     named = owners.select("set", "key").join(connected_components(links).withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set")
     )
