@@ -32,32 +32,13 @@ class ZoneLookup:
     broadcast: bool
 
 
-# Results of earlier checks of file-backed lookups, by plan and exact file list.
-# Written files are never modified in place (a rewrite creates new file
-# names), so a key that matches names the very same rows.
-_CHECKED: dict[tuple, int] = {}
-
-
-def _check_key(zones: DataFrame):
-    files = tuple(sorted(zones.inputFiles()))
-    if not files:
-        return None
-    return (zones.sparkSession.sparkContext.applicationId, zones.semanticHash(), files)
-
-
 def check_zones(zones: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ZONES) -> ZoneLookup:
     """Check that LocationID is unique and measure the lookup, in one small job.
 
     A repeated id would multiply every trip that matches it, so it is an error.
-    A lookup read from files that were already checked in this application is
-    not scanned again.
     """
     if isinstance(zones, ZoneLookup):
         return zones
-    key = _check_key(zones)
-    if key is not None and key in _CHECKED:
-        rows = _CHECKED[key]
-        return ZoneLookup(zones, rows, rows <= max_broadcast_rows)
     stats = zones.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("LocationID").alias("ids"),
@@ -68,8 +49,6 @@ def check_zones(zones: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ZONES)
             f"zone lookup repeats LocationID: {stats['non_null']} ids, {stats['ids']} distinct"
         )
     rows = int(stats["rows"])
-    if key is not None:
-        _CHECKED[key] = rows
     return ZoneLookup(zones, rows, rows <= max_broadcast_rows)
 
 

@@ -46,8 +46,8 @@ def zone_demand_clusters(
 
     checked = check_zones(zones)
     profiles = zone_demand_profiles(trips).where(F.col("trip_count") >= min_trips)
-    profiles = lookup(profiles, checked, "pickup_location", {"Zone": "zone", "Borough": "borough"})
-    profiles = profiles.where(F.col("zone").isNotNull() | F.col("borough").isNotNull())
+    columns = {"LocationID": "_known", "Zone": "zone", "Borough": "borough"}
+    profiles = lookup(profiles, checked, "pickup_location", columns).where(F.col("_known").isNotNull()).drop("_known")
     features = [f"h{h:02d}" for h in range(24)] + [f"d{d}" for d in range(1, 8)]
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)

@@ -102,9 +102,13 @@ def stamped_path(prefix: str, when: _dt.datetime | None = None, name: str | None
     return f"{prefix}{middle}_{run_stamp(when)}"
 
 
+#: Quotes are doubled inside quoted fields, and blanks at either end of a value are kept.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = False) -> str:
     """Write ``df`` as CSV part files, one per partition, in parallel (RFC 4180 quoting)."""
-    df.write.mode(mode).option("header", header).option("escape", '"').csv(path)
+    df.write.mode(mode).options(header=header, **CSV_OPTIONS).csv(path)
     return path
 
 
@@ -115,7 +119,7 @@ def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> s
     is bounded by their groups (business-months, boroughs), never for trips.
     By default it fails rather than overwrite an existing path.
     """
-    df.coalesce(1).write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    df.coalesce(1).write.mode(mode).options(header=True, **CSV_OPTIONS).csv(path)
     return path
 
 
