@@ -335,7 +335,9 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     links = linked_pairs(near.mapInArrow(bound, "a long, b long"), texts, owners).checkpoint()
     for closest in (True, False):
         joined = connected_components(links).withColumnRenamed("node", "set")
-        members = meetings.drop("leader").join(owners.drop("key", "fine").join(joined, "set", "left"), "set").withColumn(
+        # Shingles of few sets are left to the last search.
+        held = meetings.where(F.col("members") > FAN_OUT) if closest else meetings
+        members = held.drop("leader").join(owners.drop("key", "fine").join(joined, "set", "left"), "set").withColumn(
             "component", F.coalesce("component", "set")
         )
         links = links.union(linked_pairs(search_shingles(members, closest), texts, owners)).checkpoint()
