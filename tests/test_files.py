@@ -18,14 +18,10 @@ def test_csv_input_gives_the_same_answers(spark, data_root, tmp_path):
     zones = read_table(spark, data_dir, "zone_lookup")
     write_csv(trips.drop("file_id", "loaded_at"), str(tmp_path / "trips.csv"), header=True)
     write_csv(zones, str(tmp_path / "zones.csv"), header=True)
-    csv_trips = read_trips(spark, str(tmp_path / "trips.csv"))
+    csv_trips = read_trips(spark, str(tmp_path / "trips.csv"), multiline=True)
     csv_zones = read_zones(spark, str(tmp_path / "zones.csv"))
     assert csv_trips.schema.simpleString() == trips.drop("file_id", "loaded_at").schema.simpleString()
-    # CSV writes empty strings as empty fields, which read back as NULL.
-    blank_free = trips.drop("file_id", "loaded_at").select(
-        *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in trips.columns if c not in ("file_id", "loaded_at")]
-    )
-    assert_same_rows(monthly.monthly_totals(csv_trips).collect(), monthly.monthly_totals(blank_free).collect())
+    assert_same_rows(monthly.monthly_totals(csv_trips).collect(), monthly.monthly_totals(trips).collect())
     assert enrich.enrich_trips(csv_trips, csv_zones).count() == trips.count()
 
 
@@ -52,6 +48,7 @@ def test_report_bundle_writes_each_report_once(spark, data_root, tmp_path):
     assert rows["merge_trips_zones"][0] == trips.count()
     assert rows["monthly_business_totals"][0] == monthly.monthly_totals(trips).count()
     assert rows["brooklyn_to_staten_island_count"][0] == 1
+    assert not list((tmp_path / "staging").iterdir())
     with pytest.raises(Exception):
         report.run_report_bundle(spark, trips, zones, prefix, str(tmp_path / "staging2"), when)
 
@@ -77,7 +74,7 @@ def test_merge_output_and_quarantine_split(spark, data_root, tmp_path):
     total = read_table(spark, data_dir, "trip_records").count()
     jobs.merge_trips_zones(spark, data_dir, output_prefix=str(tmp_path / "merged"))
     (folder,) = [p for p in tmp_path.iterdir() if p.name.startswith("merged_")]
-    back = read_trips(spark, str(folder), fmt="csv")
+    back = read_trips(spark, str(folder), fmt="csv", multiline=True)
     assert back.count() == total
     quarantined = jobs.quarantine_invalid_trips(spark, data_dir, output=str(tmp_path / "split"))
     accepted = spark.read.parquet(str(tmp_path / "split" / "accepted"))
@@ -127,3 +124,68 @@ def test_report_write_paths(spark, data_root, tmp_path):
         parts = [p for p in (tmp_path / name).iterdir() if p.name.endswith(".csv")]
         assert len(parts) == 1
         assert spark.read.option("header", True).csv(str(tmp_path / name)).count() == result.count()
+
+
+def test_every_value_survives_a_csv_file(spark, data_root, tmp_path):
+    trips = read_table(spark, f"{data_root}/sf0.01", "trip_records").drop("file_id", "loaded_at")
+    write_csv(trips, str(tmp_path / "trips.csv"), header=True)
+    back = read_trips(spark, str(tmp_path / "trips.csv"), multiline=True)
+    # An empty text is written as "" and a NULL as nothing.
+    assert_same_rows(back.collect(), trips.collect())
+
+
+def test_a_large_csv_file_is_split(spark, tmp_path, make_trips):
+    trips = make_trips([{}] * 2000).drop("file_id", "loaded_at").coalesce(1)
+    write_csv(trips, str(tmp_path / "trips.csv"), header=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        back = read_trips(spark, str(tmp_path / "trips.csv"))
+        assert back.rdd.getNumPartitions() > 1
+        assert back.count() == 2000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_reports_run_on_a_folder_of_csv_files(spark, tmp_path, make_trips, make_zones, capsys):
+    from tripcraft.__main__ import main
+
+    trips = make_trips([{"request_to_pickup": "250", "date": "1675252800"}, {"date": "1675339200"}])
+    write_csv(trips.drop("file_id", "loaded_at"), str(tmp_path / "trip_records.csv"), header=True)
+    zones = make_zones([("1", "Queens", "A", "x"), ("2", "Bronx", "B", "y")])
+    write_csv(zones.withColumnRenamed("service_zone", "Service Zone"), str(tmp_path / "zone_lookup.csv"), header=True)
+    assert jobs.top_pickup_boroughs(spark, str(tmp_path)).collect()[0]["trip_count"] == 2
+    out = str(tmp_path / "days")
+    assert main(["long_wait_days", str(tmp_path), "--set", "month=2", "--set", "threshold=240", "--output", out]) == 0
+    assert spark.read.csv(out, header=True).count() == 1
+    with pytest.raises(SystemExit):
+        main(["long_wait_days", str(tmp_path), "--set", "months=2"])
+    assert "threshold" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "merge_trips_zones",
+        "monthly_trip_counts",
+        "monthly_driver_pay",
+        "monthly_business_totals",
+        "top_dropoff_boroughs",
+        "january_daily_wait",
+        "dedup_resent_files",
+        "quarantine_invalid_trips",
+    ],
+)
+def test_reports_write_their_files_without_being_told_where(spark, data_root, job):
+    data_dir = f"{data_root}/sf0.001"
+    made = Path(jobs.state_dir(spark, job, data_dir))
+    before = set(made.glob("*"))
+    result = getattr(jobs, job)(spark, data_dir)
+    (folder,) = set(made.glob("*")) - before
+    if job == "quarantine_invalid_trips":
+        written = spark.read.parquet(f"{folder}/quarantined")
+    else:
+        written = spark.read.csv(str(folder), header=job != "january_daily_wait", escape='"', multiLine=True)
+    if job == "dedup_resent_files":
+        assert written.columns == ["file_id", "file_path", "row_count"]
+    else:
+        assert written.count() == result.count() > 0

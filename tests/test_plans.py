@@ -3,12 +3,31 @@
 import pytest
 
 from tripcraft import jobs
+from tripcraft.operators.lookup import check_zones
+from tripcraft.plans import boroughs, daily, ingest, monthly, waiting
+from tripcraft.sources.files import read_table
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def over_trips(report):
+    return lambda spark, folder: report(read_table(spark, folder, "trip_records"))
+
+
+# Jobs that write files return the written rows; these are the plans that compute them.
+monthly_totals = over_trips(monthly.monthly_totals)
+monthly_trip_counts = over_trips(monthly.monthly_trip_counts)
+monthly_driver_pay = over_trips(monthly.monthly_driver_pay)
+daily_wait = over_trips(waiting.daily_waiting_time)
+
+
+def top_dropoff_boroughs(spark, folder):
+    zones = check_zones(read_table(spark, folder, "zone_lookup"))
+    return boroughs.top_boroughs(read_table(spark, folder, "trip_records"), zones, "dropoff")
+
+
 @pytest.fixture(scope="module")
 def small(data_root):
     return f"{data_root}/sf0.01"
@@ -17,10 +36,10 @@ def small(data_root):
 @pytest.mark.parametrize(
     "job",
     [
-        jobs.monthly_trip_counts,
-        jobs.monthly_business_totals,
+        monthly_trip_counts,
+        monthly_totals,
         jobs.time_of_day_averages,
-        jobs.january_daily_wait,
+        daily_wait,
         jobs.daily_trips_rolling_7d,
         jobs.trip_quality_report,
     ],
@@ -47,7 +66,7 @@ def test_label_filter_is_pushed_into_the_scan(spark, small):
 
 
 def test_scan_reads_only_needed_columns(spark, small):
-    text = plan(jobs.monthly_driver_pay(spark, small))
+    text = plan(monthly_driver_pay(spark, small))
     read = text[text.index("ReadSchema:"):].split("\n")[0]
     assert "driver_total_pay" in read and "date" in read and "business" in read
     assert "passenger_fare" not in read and "hourly_rate" not in read
@@ -58,20 +77,20 @@ def test_top_k_is_bounded(spark, small):
 
 
 def test_rank_cut_before_window_shuffle(spark, small):
-    assert "WindowGroupLimit" in plan(jobs.top_dropoff_boroughs(spark, small))
+    assert "WindowGroupLimit" in plan(top_dropoff_boroughs(spark, small))
 
 
 @pytest.mark.parametrize(
     "job",
     [
         jobs.merge_trips_zones,
-        jobs.monthly_business_totals,
+        monthly_totals,
         jobs.top_pickup_boroughs,
-        jobs.top_dropoff_boroughs,
+        top_dropoff_boroughs,
         jobs.top_earning_routes,
         jobs.time_of_day_averages,
         jobs.earnings_per_mile_by_time_of_day,
-        jobs.january_daily_wait,
+        daily_wait,
         jobs.borough_time_counts_in_range,
         jobs.evening_trips_by_borough,
         jobs.brooklyn_to_staten_island_count,
@@ -79,8 +98,15 @@ def test_rank_cut_before_window_shuffle(spark, small):
         jobs.trip_quality_report,
         jobs.normalize_trip_labels,
         jobs.fare_consistency_check,
+        over_trips(daily.day_over_day_trip_change),
     ],
 )
 def test_one_trip_scan_per_report(spark, small, job):
     text = plan(job(spark, small))
     assert text.count("trip_records.parquet") == 1
+
+
+def test_a_batch_reads_its_own_files_only(spark, small):
+    trips, files = (read_table(spark, small, name) for name in ("trip_records", "trip_files"))
+    text = plan(ingest._batch_rows(trips, files.orderBy("file_id").limit(2).select("file_id", "landed_at"), 2))
+    assert "PushedFilters: [In(file_id, [" in text

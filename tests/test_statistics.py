@@ -100,8 +100,14 @@ def test_heavy_hitters_with_low_support_are_exact(spark, small):
 
 def test_sample_is_reproducible_and_sized(spark, small):
     a = jobs.stratified_trip_sample(spark, small, 0.1, seed=7)
-    b = jobs.stratified_trip_sample(spark, small, 0.1, seed=7)
-    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+    rows, splits = sorted(map(tuple, a.collect()), key=repr), a.rdd.getNumPartitions()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        b = jobs.stratified_trip_sample(spark, small, 0.1, seed=7)
+        assert b.rdd.getNumPartitions() > splits
+        assert sorted(map(tuple, b.collect()), key=repr) == rows
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     trips = spark.read.parquet(f"{small}/trip_records.parquet")
 
     def strata(df):
@@ -221,3 +227,55 @@ def test_borough_hour_wait_percentiles_within_rank_bound(spark, small):
         for p, col in [(0.5, "p50_wait"), (0.9, "p90_wait")]:
             ranks = np.nonzero(v == row[col])[0] + 1
             assert ranks.size > 0 and min(abs(ranks - math.ceil(p * n))) <= 0.01 * n + 1e-9
+
+
+def test_outliers_are_exact(spark, small):
+    from collections import defaultdict
+    from fractions import Fraction
+    from statistics import median
+
+    from tripcraft.functions.parsing import numeral
+
+    trips = spark.read.parquet(f"{small}/trip_records.parquet")
+    groups = defaultdict(list)
+    for business, time_of_day, rate in trips.select("business", "time_of_day", numeral("hourly_rate")).collect():
+        if rate is not None:
+            groups[business, time_of_day].append(Fraction(rate))
+    expected = 0
+    for rates in groups.values():
+        middle = median(rates)
+        spread = median(abs(rate - middle) for rate in rates)
+        expected += sum(spread > 0 and abs(rate - middle) > 5 * spread for rate in rates)
+    assert jobs.pay_rate_outliers(spark, small).count() == expected
+
+
+def test_a_rate_at_the_limit_is_no_outlier(spark, make_trips):
+    from tripcraft.plans.statistics import pay_rate_outliers
+
+    rates = ["-1.1", "0.1", "0.2", "0.3", "0.4", "0.8", "0.81"]
+    # The median is 0.3 and the median distance from it 0.2.
+    found = pay_rate_outliers(make_trips([{"hourly_rate": rate} for rate in [*rates, "x", None]]), k=2.5)
+    assert [row["hourly_rate"] for row in found.collect()] == [-1.1, 0.81]
+
+
+def test_forecast_follows_the_data_and_reads_all_of_it(spark, make_trips, make_zones):
+    from datetime import date
+
+    from tripcraft.plans.models import daily_demand_forecast
+
+    day, monday = 86400, 1672617600  # 2 January 2023
+    rows = [{"date": str(monday + day * n)} for n in range(70) for _ in range(20 if n < 7 else 10)]
+    misdated = [{"date": str(monday + 400 * day)}, {"date": "0"}]
+    zones = make_zones([("1", "Queens", "A", "x")])
+    got = daily_demand_forecast(make_trips(rows + misdated), zones).orderBy("forecast_date").collect()
+    assert [row["forecast_date"] for row in got] == [date(2023, 3, 13 + n) for n in range(7)]
+    assert all(10 < row["forecast_trips"] < 12 for row in got)
+    assert daily_demand_forecast(make_trips([]), zones).count() == 0
+
+
+def test_unsettled_ranks_are_an_error(spark, small):
+    from tripcraft.plans.graph import zone_pagerank
+
+    trips, zones = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("trip_records", "zone_lookup"))
+    with pytest.raises(RuntimeError, match="still moved"):
+        zone_pagerank(trips, zones, max_iterations=1)

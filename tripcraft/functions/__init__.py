@@ -1,63 +1 @@
 """Column expressions for reading and labelling raw trip fields."""
-
-from tripcraft.functions.labels import (
-    BUSINESSES,
-    TIME_OF_DAY_LABELS,
-    canonical_business,
-    canonical_time_of_day,
-    route,
-    strip_ws,
-    time_of_day_for_hour,
-)
-from tripcraft.functions.parsing import (
-    DECIMAL_FIELDS,
-    DOUBLE_FIELDS,
-    LOAD_FIELDS,
-    TEXT_FIELDS,
-    TRIP_FIELDS,
-    epoch_seconds,
-    exact_mean,
-    exact_sum,
-    is_numeral,
-    label,
-    local_date,
-    local_hour,
-    numeral,
-    request_date,
-    request_time,
-    to_decimal,
-    to_double,
-    utc_date,
-    wall_clock,
-    year_month,
-)
-
-__all__ = [
-    "BUSINESSES",
-    "DECIMAL_FIELDS",
-    "DOUBLE_FIELDS",
-    "LOAD_FIELDS",
-    "TEXT_FIELDS",
-    "TIME_OF_DAY_LABELS",
-    "TRIP_FIELDS",
-    "canonical_business",
-    "canonical_time_of_day",
-    "epoch_seconds",
-    "exact_mean",
-    "exact_sum",
-    "is_numeral",
-    "label",
-    "local_date",
-    "local_hour",
-    "numeral",
-    "request_date",
-    "request_time",
-    "route",
-    "strip_ws",
-    "time_of_day_for_hour",
-    "to_decimal",
-    "to_double",
-    "utc_date",
-    "wall_clock",
-    "year_month",
-]

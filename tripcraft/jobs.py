@@ -1,8 +1,9 @@
 """Runnable jobs: one function per report, taking a session and a data folder.
 
 Each job reads the tables it needs from ``<data_dir>/<table>.parquet`` and
-returns its result as a lazy DataFrame. Jobs whose report is delivered as
-files take an optional output path and write it when given. Jobs that must
+returns its result as a DataFrame. Jobs whose report is delivered as files
+write them to ``output``, or else to a new folder of the work folder, and log
+where. Jobs that must
 keep state between runs (incremental loads, streams) keep it under the
 session's shared work folder (``spark.checkpoint.dir``) unless told where.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,7 @@ from tripcraft.sources import csv_lines
 from tripcraft.sources.files import (
     enable_checkpoints,
     read_table,
+    run_stamp,
     stamped_path,
     work_dir,
     write_csv,
@@ -64,18 +67,32 @@ def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{work_dir(spark)}/{job}/{digest}"
 
 
+def _new_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A folder for the files of one run of ``job``."""
+    return f"{state_dir(spark, job, data_dir)}/{run_stamp()}-{uuid4().hex[:8]}"
+
+
+def _deliver_single_csv(result: DataFrame, job: str, data_dir: str, output: str | None) -> DataFrame:
+    """Write a small report as one CSV file; the rows returned are those written."""
+    spark = result.sparkSession
+    enable_checkpoints(spark)
+    result = result.checkpoint()
+    LOG.info("wrote %s", write_single_csv(result, output or _new_folder(spark, job, data_dir)))
+    return result
+
+
 # -- enrichment ----------------------------------------------------------------
 
 
 def merge_trips_zones(spark: SparkSession, data_dir: str, tz: str = "UTC", output_prefix: str | None = None) -> DataFrame:
-    """Trips with pickup and drop-off zones and the request date; optionally written as
-    CSV with a header to ``<output_prefix>_<run time>``."""
+    """Trips with pickup and drop-off zones and the request date, also written as CSV with
+    a header (to ``<output_prefix>_<run time>`` if given); logs their number and schema."""
     trips = _trips(spark, data_dir)
     enriched = enrich.enrich_trips(trips, _zones(spark, data_dir), tz)
-    if output_prefix:
-        folder = write_csv(enriched, stamped_path(output_prefix), mode="errorifexists", header=True)
-        # The lookups keep one row per trip, so the trip count is the enriched count.
-        LOG.info("wrote %d enriched trips to %s; schema %s", trips.count(), folder, enriched.schema.simpleString())
+    folder = stamped_path(output_prefix) if output_prefix else _new_folder(spark, "merge_trips_zones", data_dir)
+    write_csv(enriched, folder, mode="errorifexists", header=True)
+    # The lookups keep one row per trip, so the trip count is the enriched count.
+    LOG.info("wrote %d enriched trips to %s; schema %s", trips.count(), folder, enriched.schema.simpleString())
     return enriched
 
 
@@ -104,11 +121,9 @@ def enriched_trips_by_month_table(spark: SparkSession, data_dir: str, path: str
 
 
 def monthly_trip_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Trips per business and request month; optionally one CSV file with a header."""
+    """Trips per business and request month, also written as one CSV file with a header."""
     result = monthly.monthly_trip_counts(_trips(spark, data_dir))
-    if output:
-        write_single_csv(result, output)
-    return result
+    return _deliver_single_csv(result, "monthly_trip_counts", data_dir, output)
 
 
 def monthly_platform_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,22 +132,18 @@ def monthly_platform_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_driver_pay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Exact driver pay per business and request month; optionally one CSV file."""
+    """Exact driver pay per business and request month, also written as one CSV file."""
     result = monthly.monthly_driver_pay(_trips(spark, data_dir))
-    if output:
-        write_single_csv(result, output)
-    return result
+    return _deliver_single_csv(result, "monthly_driver_pay", data_dir, output)
 
 
 def monthly_business_totals(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int | None = None
 ) -> DataFrame:
-    """Trips, profit and pay per business and month in one pass; optionally one CSV file
+    """Trips, profit and pay per business and month in one pass, also written as one CSV file
     (failing if ``output`` exists). ``year`` keeps one calendar year."""
     result = monthly.monthly_totals(_trips(spark, data_dir), year=year)
-    if output:
-        write_single_csv(result, output, mode="errorifexists")
-    return result
+    return _deliver_single_csv(result, "monthly_business_totals", data_dir, output)
 
 
 def monthly_business_totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,10 +187,10 @@ def top_pickup_boroughs(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 
 def top_dropoff_boroughs(spark: SparkSession, data_dir: str, k: int = 5, output: str | None = None) -> DataFrame:
-    """The k busiest drop-off boroughs per month, ties kept; optionally a CSV folder."""
-    result = boroughs.top_boroughs(_trips(spark, data_dir), _zones(spark, data_dir), "dropoff", k)
-    if output:
-        write_csv(result, output, header=True)
+    """The k busiest drop-off boroughs per month, ties kept, also written to a CSV folder."""
+    enable_checkpoints(spark)
+    result = boroughs.top_boroughs(_trips(spark, data_dir), _zones(spark, data_dir), "dropoff", k).checkpoint()
+    LOG.info("wrote %s", write_csv(result, output or _new_folder(spark, "top_dropoff_boroughs", data_dir), header=True))
     return result
 
 
@@ -320,11 +331,12 @@ def january_daily_wait(
     output_prefix: str | None = None,
     when: _dt.datetime | None = None,
 ) -> DataFrame:
-    """Mean wait per day of a month; optionally CSV part files without a header in
-    ``<output_prefix>_<run time>`` (replacing a folder of the same name)."""
-    result = waiting.daily_waiting_time(_trips(spark, data_dir), month)
-    if output_prefix:
-        write_csv(result, stamped_path(output_prefix, when), mode="overwrite", header=False)
+    """Mean wait per day of a month, also written as CSV part files without a header (to
+    ``<output_prefix>_<run time>`` if given, replacing a folder of the same name)."""
+    enable_checkpoints(spark)
+    result = waiting.daily_waiting_time(_trips(spark, data_dir), month).checkpoint()
+    folder = stamped_path(output_prefix, when) if output_prefix else _new_folder(spark, "january_daily_wait", data_dir)
+    LOG.info("wrote %s", write_csv(result, folder, mode="overwrite", header=False))
     return result
 
 
@@ -390,12 +402,12 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantined trips with their reasons; with ``output``, also writes the accepted and
-    quarantined tables (``<output>/accepted``, ``<output>/quarantined``) and logs their counts."""
+    """Quarantined trips with their reasons; also writes the accepted and quarantined tables
+    (``<output>/accepted``, ``<output>/quarantined``) and logs their counts."""
     trips, zones = _trips(spark, data_dir), _zones(spark, data_dir)
-    if output:
-        counts = quality.write_quarantine_split(trips, zones, output)
-        LOG.info("accepted %d rows, quarantined %d rows", counts["accepted"], counts["quarantined"])
+    output = output or _new_folder(spark, "quarantine_invalid_trips", data_dir)
+    counts = quality.write_quarantine_split(trips, zones, output)
+    LOG.info("accepted %d rows, quarantined %d rows; wrote %s", counts["accepted"], counts["quarantined"], output)
     return quality.quarantined_trips(trips, zones)
 
 
@@ -433,16 +445,20 @@ def fare_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_resent_files(spark: SparkSession, data_dir: str, dropped_output: str | None = None) -> DataFrame:
-    """Trip rows of the kept delivery of each file path; optionally writes the dropped
+    """Trip rows of the kept delivery of each file path; also writes the dropped
     deliveries (file id, path, row count) as CSV."""
+    enable_checkpoints(spark)
     trips, files = _trips(spark, data_dir), _files(spark, data_dir)
-    if dropped_output:
-        write_csv(deliveries.dropped_deliveries(trips, files), dropped_output, header=True)
-    return deliveries.dedup_resent_files(trips, files)
+    choice = deliveries.delivery_choice(trips, files).checkpoint()
+    dropped = deliveries.dropped_deliveries(trips, files, choice)
+    folder = dropped_output or _new_folder(spark, "dedup_resent_files", data_dir)
+    LOG.info("wrote %s", write_csv(dropped, folder, header=True))
+    return deliveries.dedup_resent_files(trips, files, choice)
 
 
 def file_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared against loaded rows per delivered file."""
+    enable_checkpoints(spark)
     return deliveries.file_row_reconciliation(_trips(spark, data_dir), _files(spark, data_dir))
 
 
@@ -556,6 +572,7 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> Data
 
 def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day trip forecast per pickup borough."""
+    enable_checkpoints(spark)
     return models.daily_demand_forecast(_trips(spark, data_dir), _zones(spark, data_dir))
 
 

@@ -1,17 +1 @@
 """Operators for any table: the checked zone lookup, top-k, ranks within groups, cross-tabs."""
-
-from tripcraft.operators.aggregates import crosstab_counts, join_metrics
-from tripcraft.operators.lookup import ZoneLookup, attach_zones, check_zones, lookup
-from tripcraft.operators.ranking import rank_within, top_k, top_k_per_group
-
-__all__ = [
-    "ZoneLookup",
-    "attach_zones",
-    "check_zones",
-    "crosstab_counts",
-    "join_metrics",
-    "lookup",
-    "rank_within",
-    "top_k",
-    "top_k_per_group",
-]

@@ -74,23 +74,3 @@ def lookup(
     key = f"_zone_id_{fact_key}"
     side = zone_side(zones, key, columns)
     return fact.join(side, F.col(fact_key) == F.col(key), "left").drop(key)
-
-
-def attach_zones(
-    trips: DataFrame,
-    zones: ZoneLookup | DataFrame,
-    roles: tuple[str, ...] = ("pickup", "dropoff"),
-    attributes: tuple[str, ...] = ZONE_ATTRIBUTES,
-) -> DataFrame:
-    """Add ``Pickup_Borough``, ``Pickup_Zone``, ... for each role, by exact id text.
-
-    '007' does not match '7' and nothing is trimmed: ids are compared exactly as
-    delivered. Only the requested roles and attributes are joined, so an
-    analysis that needs the pickup borough alone does one narrow lookup.
-    """
-    zones = check_zones(zones)
-    out = trips
-    for role in roles:
-        columns = {a: f"{ROLE_PREFIX[role]}_{a}" for a in attributes}
-        out = lookup(out, zones, ROLE_COLUMNS[role], columns)
-    return out

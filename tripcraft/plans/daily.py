@@ -29,15 +29,20 @@ def daily_trips_rolling_7d(trips: DataFrame, tz: str = "UTC") -> DataFrame:
 def day_over_day_trip_change(trips: DataFrame, tz: str = "UTC") -> DataFrame:
     """Trips per day with the change from the previous calendar day (0 trips if absent).
 
-    The previous day is found by joining the daily counts to themselves shifted
-    by one day, which needs no single-partition window.
+    Each day's count is also handed to the next day, and the two are brought
+    together by one more grouping of the daily rows.
     """
-    daily = _dated(trips, tz).groupBy("request_date").agg(F.count(F.lit(1)).alias("trip_count"))
-    previous = daily.select(
-        F.date_add("request_date", 1).alias("request_date"), F.col("trip_count").alias("previous_count")
+    daily = _dated(trips, tz).groupBy("request_date").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("bigint")
+    own = F.struct(F.col("request_date"), F.col("n").alias("trip_count"), none.alias("previous_count"))
+    following = F.struct(
+        F.date_add("request_date", 1).alias("request_date"), none.alias("trip_count"), F.col("n").alias("previous_count")
     )
-    joined = daily.join(previous, "request_date", "left").withColumn(
-        "previous_count", F.coalesce(F.col("previous_count"), F.lit(0)).cast("bigint")
+    joined = (
+        daily.select(F.inline(F.array(own, following)))
+        .groupBy("request_date")
+        .agg(F.sum("trip_count").alias("trip_count"), F.sum("previous_count").alias("previous_count"))
+        .where(F.col("trip_count") > 0)
     )
     change = F.col("trip_count") - F.col("previous_count")
     return joined.select(

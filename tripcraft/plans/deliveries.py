@@ -41,31 +41,35 @@ def delivery_choice(trips: DataFrame, files: DataFrame) -> DataFrame:
 MAX_BROADCAST_FILES = 1_000_000
 
 
-def dedup_resent_files(trips: DataFrame, files: DataFrame) -> DataFrame:
+def dedup_resent_files(trips: DataFrame, files: DataFrame, choice: DataFrame | None = None) -> DataFrame:
     """Trip rows of the kept delivery of each file path; other deliveries are dropped.
 
     The kept ids are at most one per manifest row, so once the manifest is
     known to be small they are broadcast and the trips are filtered in the
-    scan stage, never shuffled.
+    scan stage, never shuffled. ``choice`` is the result of ``delivery_choice``
+    if the caller already has it.
     """
-    kept = delivery_choice(trips, files).where("kept").select("file_id")
+    kept = (choice or delivery_choice(trips, files)).where("kept").select("file_id")
     if files.count() <= MAX_BROADCAST_FILES:
         kept = F.broadcast(kept)
     return trips.join(kept, "file_id", "left_semi").select(*trips.columns)
 
 
-def dropped_deliveries(trips: DataFrame, files: DataFrame) -> DataFrame:
+def dropped_deliveries(trips: DataFrame, files: DataFrame, choice: DataFrame | None = None) -> DataFrame:
     """Deliveries dropped as re-sent copies, with their path and row count."""
     return (
-        delivery_choice(trips, files)
+        (choice or delivery_choice(trips, files))
         .where(~F.col("kept"))
         .select("file_id", "file_path", "row_count")
     )
 
 
 def file_row_reconciliation(trips: DataFrame, files: DataFrame) -> DataFrame:
-    """Declared against loaded rows per delivery, plus one 'orphan' row for unknown file ids."""
-    loaded = rows_per_file(trips)
+    """Declared against loaded rows per delivery, plus one 'orphan' row for unknown file ids.
+
+    The rows per file are checkpointed, so the trips are read once.
+    """
+    loaded = rows_per_file(trips).checkpoint()
     per_file = files.join(loaded, "file_id", "left").select(
         "file_id",
         "file_path",

@@ -48,7 +48,7 @@ def zone_pagerank(
     ``tolerance`` (L1) over the last ``checkpoint_every`` steps, they lie
     within ``tolerance * d**m / (1 - d**m)`` of the fixed point (``m`` those
     steps): far inside a relative error of 1e-6, as no rank is below
-    ``(1 - d) / N``.
+    ``(1 - d) / N``. Ranks that have not settled after ``max_iterations`` steps are an error.
     """
     checked = check_zones(zones)
     n = checked.rows
@@ -60,15 +60,16 @@ def zone_pagerank(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")).checkpoint()
     )
     everyone = Window.partitionBy()
+    small = F.broadcast if checked.broadcast else lambda df: df
     ranks = ids.select("id", F.lit(1.0 / n).alias("rank"))
     previous = ranks
     for step in range(1, max_iterations + 1):
         flow = (
-            transitions.join(F.broadcast(ranks), transitions.src == ranks.id)
+            transitions.join(small(ranks), transitions.src == ranks.id)
             .groupBy("dst")
             .agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
         )
-        x = ids.join(F.broadcast(flow), F.col("id") == F.col("dst"), "left").select(
+        x = ids.join(small(flow), F.col("id") == F.col("dst"), "left").select(
             "id", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("x")
         )
         ranks = x.select("id", (F.col("x") + (F.lit(1.0) - F.sum("x").over(everyone)) / F.lit(n)).alias("rank"))
@@ -82,6 +83,8 @@ def zone_pagerank(
                 .first()["d"]
             )
             previous = ranks
-            if moved is not None and moved <= tolerance:
+            if moved is None or moved <= tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks still moved by {moved} after {max_iterations} steps")
     return ranks.join(nodes, "id").select(F.col("id").alias("location_id"), "zone", "rank")

@@ -56,39 +56,55 @@ def zone_demand_clusters(
     )
 
 
+def covered_days(daily: DataFrame) -> tuple[_dt.date, _dt.date] | None:
+    """The first and last day with more than a tenth of the trips of a median day.
+
+    ``daily`` has the columns request_date and trips. A few misdated trips can't
+    move these days; without any trips there are none.
+    """
+    days = daily.groupBy("request_date").agg(F.sum("trips").alias("trips"))
+    usual = days.agg(F.percentile_approx("trips", 0.5)).scalar()
+    first, last = days.where(F.col("trips") * 10 > usual).agg(F.min("request_date"), F.max("request_date")).first()
+    return (first, last) if first else None
+
+
 def daily_demand_forecast(
     trips: DataFrame,
     zones: ZoneLookup | DataFrame | None,
-    end: _dt.date = _dt.date(2023, 5, 31),
+    end: _dt.date | None = None,
     horizon: int = 7,
-    weeks: int = 4,
+    half_life: float = 4.0,
 ) -> DataFrame:
     """Trips per pickup borough for the ``horizon`` days after ``end``.
 
-    Seasonal-naive by weekday: each forecast day gets the mean trips of the
-    same weekday over the last ``weeks`` weeks up to ``end`` (days without
-    trips count 0). Trips after ``end`` (late or mis-dated rows) are ignored.
+    ``end`` defaults to the last day that the trips cover. Each forecast day gets
+    the weighted mean of the trips on the same weekday over the whole history
+    (days without trips count 0); a day's weight halves every ``half_life`` weeks,
+    so that recent demand tells most. The trips are read once, into one
+    checkpointed row per borough and day.
     """
     t = with_zones(with_request_fields(trips), zones, roles=("pickup",))
-    start = end - _dt.timedelta(days=7 * weeks - 1)
-    history = (
-        t.where(F.col(REQUEST_DATE).between(F.lit(start), F.lit(end)))
-        .groupBy(F.col("Pickup_Borough").alias("pickup_borough"), F.dayofweek(REQUEST_DATE).alias("weekday"))
-        .agg(F.count(F.lit(1)).alias("_trips"))
-    )
-    days = [end + _dt.timedelta(days=i) for i in range(1, horizon + 1)]
-    # Each borough seen in the history gets the forecast days (a literal array
-    # of ``horizon`` dates), so no calendar table and no cross join is needed.
-    calendar = F.array(
-        *[F.struct(F.lit(d).alias("forecast_date"), F.lit((d.isoweekday() % 7) + 1).alias("weekday")) for d in days]
-    )
-    future = history.select("pickup_borough").distinct().select("pickup_borough", F.inline(calendar))
-    past = history.select(F.col("pickup_borough").alias("_b"), F.col("weekday").alias("_w"), "_trips")
-    joined = future.join(
-        past, F.col("pickup_borough").eqNullSafe(F.col("_b")) & (F.col("weekday") == F.col("_w")), "left"
-    )
-    return joined.select(
-        "pickup_borough",
-        "forecast_date",
-        (F.coalesce(F.col("_trips"), F.lit(0)) / F.lit(weeks)).cast("double").alias("forecast_trips"),
+    daily = (
+        t.where(F.col(REQUEST_DATE).isNotNull())
+        .groupBy(F.col("Pickup_Borough").alias("pickup_borough"), F.col(REQUEST_DATE).alias("request_date"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .checkpoint()
     )
+    covered = covered_days(daily if end is None else daily.where(F.col("request_date") <= end))
+    start, end = covered or (_dt.date(1970, 1, 1),) * 2
+    keep = 0.5 ** (1 / half_life)
+    ago = F.date_diff(F.lit(end), "request_date")
+    weighted = F.col("trips") * F.pow(F.lit(keep), F.floor(ago / 7))
+    forecasts = []
+    for ahead in range(1, horizon + 1):
+        same_weekday = -ahead % 7
+        weights = sum(keep**week for week in range(((end - start).days - same_weekday) // 7 + 1))
+        total = F.sum(F.when(ago % 7 == same_weekday, weighted).otherwise(0.0))
+        forecasts.append(
+            F.struct(
+                F.lit(end + _dt.timedelta(days=ahead)).alias("forecast_date"),
+                (total / F.lit(weights or 1.0)).alias("forecast_trips"),
+            )
+        )
+    history = daily.where(F.col("request_date").between(F.lit(start), F.lit(end)))
+    return history.groupBy("pickup_borough").agg(F.array(*forecasts).alias("days")).select("pickup_borough", F.inline("days"))

@@ -10,10 +10,13 @@ task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from tripcraft.functions.parsing import local_hour, to_double
+from tripcraft.functions.parsing import local_hour, numeral, to_double
 from tripcraft.functions.labels import BUSINESSES
 from tripcraft.operators.lookup import ZoneLookup
 from tripcraft.plans.common import (
@@ -120,28 +123,35 @@ def heavy_hitter_zone_routes(trips: DataFrame, support: float = 0.01) -> DataFra
 
     Pairs of zone ids are bounded by the square of the zone count, so the
     partial aggregate keeps the shuffle small; the counts are exact, which
-    satisfies any heavy-hitter error bound. The total is a window over those
-    aggregated pairs only.
+    satisfies any heavy-hitter error bound. Their total is one number, compared
+    with each pair as a scalar subquery.
     """
     counts = trips.groupBy("pickup_location", "dropoff_location").agg(
         F.count(F.lit(1)).alias("trip_count_estimate")
     )
-    total = F.sum("trip_count_estimate").over(Window.partitionBy())
-    return (
-        counts.withColumn("_total", total)
-        .where(F.col("trip_count_estimate") >= F.lit(support) * F.col("_total"))
-        .drop("_total")
-    )
+    total = counts.agg(F.sum("trip_count_estimate")).scalar()
+    return counts.where(F.col("trip_count_estimate") >= F.lit(support) * total)
+
+
+# Equally likely outcomes of the draw for each sampled row.
+DRAWS = 1 << 40
 
 
 def stratified_trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: every row (each repeat separately) kept with probability ``fraction``.
 
     One fraction for all rows gives the same expected fraction in every
-    (business, month) stratum. The draw depends only on the seed and the
-    input's partitioning, so the same input and seed give the same sample.
+    (business, month) stratum. The draw is a hash of the seed and the row's place
+    in its Parquet file, so the same files and seed give the same sample however
+    Spark splits them. Rows from other sources have no such place; their draw
+    also depends on the partitioning.
     """
-    return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    draw = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(DRAWS)) < F.lit(round(fraction * DRAWS))
+    try:
+        return trips.where(draw)
+    except AnalysisException:
+        return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
 # Most (business, time of day) groups whose statistics are broadcast to the
@@ -149,33 +159,68 @@ def stratified_trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int =
 MAX_BROADCAST_GROUPS = 100_000
 
 
+# Hourly rates as exact numbers: medians and differences of them stay exact too.
+RATE = "decimal(26,8)"
+
+
+def weighted_median(counts: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """The exact median of ``value`` per group as column ``name``; each row stands for ``_n`` equal values.
+
+    The values are first counted in bins about a thousandth wide relative to
+    their size. Only the bins that hold the middle are then ordered by value,
+    so no task orders a whole group.
+    """
+    size = F.floor(F.log1p(F.abs(F.col(value)).cast("double")) * 1000)
+    binned = counts.withColumn("_bin", (F.signum(value) * size).cast("long"))
+    group = Window.partitionBy(*keys)
+    up_to = F.sum("_in_bin").over(group.orderBy("_bin"))
+    low, high = F.expr("(_all + 1) div 2"), F.expr("_all div 2 + 1")
+    middle = (
+        binned.groupBy(*keys, "_bin")
+        .agg(F.sum("_n").alias("_in_bin"))
+        .select(*keys, "_bin", (up_to - F.col("_in_bin")).alias("_before"), "_in_bin", F.sum("_in_bin").over(group).alias("_all"))
+        .where((F.col("_before") < high) & (F.col("_before") + F.col("_in_bin") >= low))
+        .drop("_in_bin")
+    )
+    in_order = Window.partitionBy(*keys, "_bin").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    place = F.col("_before") + F.sum("_n").over(in_order)
+    return (
+        _join_groups(binned, middle, [*keys, "_bin"])
+        .withColumn("_place", place)
+        .where((F.col("_place") - F.col("_n") < high) & (F.col("_place") >= low))
+        .groupBy(*keys)
+        .agg(((F.min(value) + F.max(value)) * F.lit(Decimal("0.5"))).alias(name))
+    )
+
+
 def pay_rate_outliers(trips: DataFrame, k: float = 5.0) -> DataFrame:
     """Trips whose hourly rate is more than ``k`` median absolute deviations from their
     group's median (groups are business and time of day, exactly as stored).
 
-    The trips are first reduced to one row per (group, rate) with its count:
-    delivered rates have two decimals, so this table is bounded by the number
-    of distinct rates, not by the trips. It is checkpointed, and the exact
-    median and median absolute deviation of every group are weighted
-    percentiles over it. The per-group statistics are then broadcast (after a
-    size check) to a single filtering pass over the trips.
+    The trips are first reduced to one row per (group, rate) with its count.
+    That table is checkpointed, and the exact median and median absolute
+    deviation of every group come from it. All comparisons are between decimal
+    numbers, so a rate exactly at the limit is never taken for an outlier. The
+    statistics then meet the trips in one filtering pass, by broadcast if there
+    are few groups.
     """
     keys = ["business", "time_of_day"]
-    rated = trips.select(*keys, to_double("hourly_rate").alias("hourly_rate"), "file_id").where(
-        F.col("hourly_rate").isNotNull()
-    )
-    counts = rated.groupBy(*keys, "hourly_rate").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
-    medians = counts.groupBy(*keys).agg(F.percentile("hourly_rate", 0.5, F.col("_n")).alias("group_median"))
-    deviations = _join_groups(counts, medians, keys, broadcast=True).select(
-        *keys, F.abs(F.col("hourly_rate") - F.col("group_median")).alias("_dev"), "_n"
+    rated = trips.select(*keys, numeral("hourly_rate").try_cast(RATE).alias("_rate"), "file_id").where("_rate is not null")
+    counts = rated.groupBy(*keys, "_rate").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    medians = weighted_median(counts, keys, "_rate", "_median").checkpoint()
+    small = medians.count() <= MAX_BROADCAST_GROUPS
+    distance = F.abs(F.col("_rate") - F.col("_median"))
+    distances = _join_groups(counts, medians, keys, small).select(*keys, distance.alias("_distance"), "_n")
+    spread = weighted_median(distances, keys, "_distance", "_mad")
+    stats = _join_groups(medians, spread, keys).checkpoint()
+    outlier = (F.col("_mad") > 0) & (distance > F.lit(Decimal(str(k))) * F.col("_mad"))
+    return _join_groups(rated, stats, keys, small).where(outlier).select(
+        *keys,
+        F.col("_rate").cast("double").alias("hourly_rate"),
+        F.col("_median").cast("double").alias("group_median"),
+        F.col("_mad").cast("double").alias("group_mad"),
+        "file_id",
     )
-    mads = deviations.groupBy(*keys).agg(F.percentile("_dev", 0.5, F.col("_n")).alias("group_mad"))
-    stats = _join_groups(medians, mads, keys, broadcast=True).checkpoint()
-    small = stats.count() <= MAX_BROADCAST_GROUPS
-    scored = _join_groups(rated, stats, keys, broadcast=small)
-    deviation = F.abs(F.col("hourly_rate") - F.col("group_median"))
-    outlier = (F.col("group_mad") > 0) & (deviation > F.lit(k) * F.col("group_mad"))
-    return scored.where(outlier).select(*keys, "hourly_rate", "group_median", "group_mad", "file_id")
 
 
 def _join_groups(rows: DataFrame, stats: DataFrame, keys: list[str], broadcast: bool = False) -> DataFrame:
@@ -228,17 +273,20 @@ def driver_pay_regression(trips: DataFrame, businesses: tuple[str, ...] = BUSINE
     return fitted.select("business", F.inline(terms), "n_rows", "r2")
 
 
+# Rates in quarters of a millionth are whole numbers, and so are all medians of them.
 PAY_RATE_OUTLIERS_SQL = (
     PARSED_TRIPS_SQL
     + """
-, g AS (SELECT business, time_of_day, median(rate) AS med FROM t WHERE rate IS NOT NULL GROUP BY 1, 2),
-d AS (SELECT t.business, t.time_of_day, t.rate, g.med, t.file_id FROM t JOIN g
-      ON t.business IS NOT DISTINCT FROM g.business AND t.time_of_day IS NOT DISTINCT FROM g.time_of_day
-      WHERE t.rate IS NOT NULL),
-m AS (SELECT business, time_of_day, median(abs(rate - med)) AS mad FROM d GROUP BY 1, 2)
-SELECT d.business, d.time_of_day, d.rate AS hourly_rate, d.med AS group_median, m.mad AS group_mad, d.file_id
+, r AS (SELECT business, time_of_day, file_id, CAST(CAST(rate AS DECIMAL(18,6)) * 4000000 AS BIGINT) AS r
+        FROM t WHERE rate IS NOT NULL),
+g AS (SELECT business, time_of_day, median(r) AS med FROM r GROUP BY 1, 2),
+d AS (SELECT r.business, r.time_of_day, r.r, g.med, r.file_id FROM r JOIN g
+      ON r.business IS NOT DISTINCT FROM g.business AND r.time_of_day IS NOT DISTINCT FROM g.time_of_day),
+m AS (SELECT business, time_of_day, median(abs(r - med)) AS mad FROM d GROUP BY 1, 2)
+SELECT d.business, d.time_of_day, d.r / 4000000 AS hourly_rate, d.med / 4000000 AS group_median,
+       m.mad / 4000000 AS group_mad, d.file_id
 FROM d JOIN m ON d.business IS NOT DISTINCT FROM m.business AND d.time_of_day IS NOT DISTINCT FROM m.time_of_day
-WHERE m.mad > 0 AND abs(d.rate - d.med) > 5 * m.mad
+WHERE m.mad > 0 AND abs(d.r - d.med) > 5 * m.mad
 """
 )
 

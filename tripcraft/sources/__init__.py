@@ -1,26 +1 @@
 """Reading and writing trip tables: delivered CSV files, Parquet, raw CSV lines."""
-
-from tripcraft.sources.csv_lines import csv_line_rejects, parse_csv_lines
-from tripcraft.sources.files import (
-    read_table,
-    read_trips,
-    read_zones,
-    run_stamp,
-    stamped_path,
-    work_dir,
-    write_csv,
-    write_single_csv,
-)
-
-__all__ = [
-    "csv_line_rejects",
-    "parse_csv_lines",
-    "read_table",
-    "read_trips",
-    "read_zones",
-    "run_stamp",
-    "stamped_path",
-    "work_dir",
-    "write_csv",
-    "write_single_csv",
-]

@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tripcraft.functions.parsing import LOAD_FIELDS, TRIP_FIELDS
 
@@ -29,14 +30,13 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "parquet"
 
 
-def read_any(spark: SparkSession, path: str, fmt: str | None = None, multiline: bool = True) -> DataFrame:
+def read_any(spark: SparkSession, path: str, fmt: str | None = None, multiline: bool = False) -> DataFrame:
     """Read a table: CSV with a header as all-text columns, else Parquet (or ``fmt``).
 
-    CSV follows RFC 4180: quoted fields may hold commas and line breaks, and a
-    doubled quote stands for one. With ``multiline`` (the default, needed for
-    such fields) each CSV file is read by one task, so parallelism comes from
-    the number of files; pass ``multiline=False`` for single-line files to let
-    Spark split large files.
+    CSV follows RFC 4180: quoted fields may hold commas, and a doubled quote
+    stands for one. Large files are split between tasks. Pass ``multiline=True``
+    for files with line breaks inside quoted fields; each file is then read by
+    one task, so parallelism comes from the number of files.
     """
     fmt = _format_of(path, fmt)
     if fmt == "csv":
@@ -46,18 +46,20 @@ def read_any(spark: SparkSession, path: str, fmt: str | None = None, multiline:
             .option("inferSchema", False)
             .option("multiLine", multiline)
             .option("escape", '"')
+            # Only a field with nothing in it is NULL; "" is an empty text.
+            .option("nullValue", "\x01")
             .csv(path)
         )
     return spark.read.format(fmt).load(path)
 
 
-def read_trips(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_trips(spark: SparkSession, path: str, fmt: str | None = None, multiline: bool = False) -> DataFrame:
     """Trip rows with the 15 trip fields as text, bound by header name.
 
     Provenance columns (``file_id``, ``loaded_at``) are kept when the source
     has them. A missing trip field is an error, not a silent NULL column.
     """
-    df = read_any(spark, path, fmt)
+    df = read_any(spark, path, fmt, multiline)
     missing = [c for c in TRIP_FIELDS if c not in df.columns]
     if missing:
         raise ValueError(f"trip table at {path} lacks fields {missing}")
@@ -84,8 +86,19 @@ def read_zones(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    Trips and zones may also be delivered as ``<name>.csv``, read if there is no
+    Parquet table.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}"
+    delivered = {"trip_records": read_trips, "zone_lookup": read_zones}
+    try:
+        return spark.read.parquet(f"{path}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or name not in delivered:
+            raise
+    return delivered[name](spark, f"{path}.csv")
 
 
 def run_stamp(when: _dt.datetime | None = None) -> str:
@@ -123,6 +136,12 @@ def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> s
     return path
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on any storage; only for folders that the calling run made itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
