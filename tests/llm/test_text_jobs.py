@@ -175,6 +175,15 @@ def test_main_text_follows_the_hosts_layout(spark):
     assert found[7] == found[8] == "" and found[9] == "plain text"
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div class=post"])
+def test_main_text_keeps_title_lead_and_smaller_sections(spark, outer):
+    page = "<body><nav>Menu</nav><{0}><h1>Title</h1><p>Lead</p><div class=entry>{1}</div><div class=more>{2}</div></{3}><div class=note>Tag line</div>"
+    sizes = [(600, 400), (400, 600), (1000, 5)]
+    pages = [(i, "http://a.com/x", page.format(outer, "a" * a, "b" * b, outer.split()[0])) for i, (a, b) in enumerate(sizes)]
+    found = {r["page_id"]: r["text"] for r in rows(extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")))}
+    assert found == {i: f"Title Lead {'a' * a} {'b' * b}" for i, (a, b) in enumerate(sizes)}
+
+
 def test_empty_tables_give_empty_results(spark, odd_texts):
     none = odd_texts.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")

@@ -1,7 +1,7 @@
 """Extract the main text of web pages by the layout that the pages of a host share.
 
-Each page scores its containers by the text they hold and votes for the path
-of the best one, as tags and classes with digits made alike. Spark counts the
+Each page votes for the path of the smallest container that holds its main text
+as a whole, as tags and classes with digits made alike. Spark counts the
 votes of every host. The pages are then read again, and each gives the text at
 its host's winning path.
 """
@@ -9,7 +9,7 @@ its host's winning path.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tripcraft.llm.batches import as_bytes, read_table
 from tripcraft.llm.url_rules import ADDRESS, LOWER, UPPER
 
+#: The share of a page's unlinked text that its main container holds at least, menus and the like left aside.
+NEARLY_ALL = 0.9
 CONTAINERS = set("article body div main section td".split())
 #: Elements that never hold main text.
 LEFT_OUT = set(
@@ -44,6 +46,7 @@ class PageBlocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []  # tag and container number, -1 for an element left out
         self.paths = [""]  # of each container; 0 is the page
+        self.tags = [""]
         self.inside = [0]
         self.skipped = 0
         self.link = 0
@@ -77,6 +80,7 @@ class PageBlocks(HTMLParser):
         elif tag in CONTAINERS:
             classes = ".".join(sorted(set(re.sub(r"\d+", "0", named.get("class", "")).split())))
             self.paths.append(f"{self.paths[self.inside[-1]]}/{tag}{'.' if classes else ''}{classes}")
+            self.tags.append(tag)
             self.open.append((tag, len(self.paths) - 1))
             self.inside.append(len(self.paths) - 1)
 
@@ -105,12 +109,25 @@ class PageBlocks(HTMLParser):
             self.linked += len(data) if self.link else 0
 
     def best_path(self) -> str:
-        """The path of the container with the most text of its own; text one level down counts half."""
-        scores: dict[int, float] = defaultdict(float)
+        """The path of the smallest container that holds nearly all unlinked text, or of a wider one that completes it.
+
+        Titles and leads often stand beside the container of the long text. So
+        the main element around it is taken, or else the widest container
+        around it that is an article or has unlinked text of its own.
+        """
+        held: Counter[int] = Counter()
+        own = set()
         for inside, text, linked in self.blocks:
-            for share, number in zip((1.0, 0.5), reversed(inside), strict=False):
-                scores[number] += share * (len(text) - linked)
-        return self.paths[max(scores, key=lambda number: (scores[number], -number))] if scores else ""
+            if len(text) > linked:
+                held.update(dict.fromkeys(inside, len(text) - linked))
+                own.add(inside[-1])
+        if not held:
+            return ""
+        best = max(number for number, size in held.items() if size >= NEARLY_ALL * held[0])
+        around = next(inside[: inside.index(best) + 1] for inside, _, _ in self.blocks if best in inside)
+        wider = [number for number in around if self.tags[number] == "main"]
+        wider += [number for number in around if self.tags[number] == "article" or number in own]
+        return self.paths[[*wider, best][0]]
 
     def text_at(self, path: str) -> str:
         """The text of all containers at a path, in page order."""
