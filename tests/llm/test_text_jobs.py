@@ -184,6 +184,20 @@ def test_main_text_keeps_title_lead_and_smaller_sections(spark, outer):
     assert found == {i: f"Title Lead {'a' * a} {'b' * b}" for i, (a, b) in enumerate(sizes)}
 
 
+def test_names_leave_out_no_wrapper_of_the_main_text(spark):
+    text, more, others = "Main text. " * 30, "More text. " * 15, "Reader comment. " * 60
+    pages = {
+        f"<div class=content-sidebar-wrap><main><p>{text}</main><div class=sidebar>No</div></div><div id=comments>{others}</div>": text,
+        f"<div class='content has-sidebar'><p>{text}</div><div class=sidebar-left>No</div>": text,
+        f"<div class=sidebar-layout><article>{text}</article><div class=comments-area><article class=comment-body>{others}</article></div></div>": text,
+        f"<div class='post has-comments'>{text}</div><div class=post>{more}</div><ul class=comment-list><li class=comment>{others}</ul>": text + more,
+        f"<div class=post>{text}</div><div class=related-posts><article>No</article></div><div class=site-notice>No</div>": text,
+        f"<p class=share>Share this<p>{text}": "Share this " + text,
+    }
+    table = spark.createDataFrame([(i, f"http://{i}.com/", f"<body>{page}") for i, page in enumerate(pages)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in rows(extract_main_text(table))} == {i: text.strip() for i, text in enumerate(pages.values())}
+
+
 def test_empty_tables_give_empty_results(spark, odd_texts):
     none = odd_texts.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")

@@ -33,6 +33,9 @@ LEFT_OUT_NAMES = set(
     header menu modal nav navbar navigation newsletter notice notices popup promo related replies respond share sharing sidebar social
     sponsor sponsored subscribe""".split()
 )
+#: The share of a page's unlinked text up to which a name leaves out all that bears it: if it begins with a listed
+#: word, as comments-list does, and if the word only follows, as in has-sidebar, or the page's first article is inside.
+NAMED_SHARE, VAGUE_SHARE = 0.9, 0.25
 INLINE = set(
     "a abbr b bdi bdo big cite code data dfn em font i kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -40,29 +43,57 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 
 
 class PageBlocks(HTMLParser):
-    """The blocks of text of a page outside the elements left out, each with the containers around it."""
+    """The blocks of text of a page outside the elements left out, each with the containers around it.
+
+    A class or id with a listed word leaves out its elements only if they hold
+    no main element and not much of the page's text, as some wrappers of the main
+    text are named after the sidebar beside it.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = []  # tag and container number, -1 for an element left out
+        self.open: list[tuple[str, bool, bool, int]] = []  # tag; whether left out, a container; how many listed names
         self.paths = [""]  # of each container; 0 is the page
         self.tags = [""]
         self.inside = [0]
+        self.shares: dict[str, float] = {}  # of each name with a listed word, in page order
+        self.named: list[str] = []  # such names around the current place
+        self.articles = 0
         self.skipped = 0
         self.link = 0
         self.pieces: list[str] = []
         self.linked = 0
         self.blocks: list[tuple[tuple[int, ...], str, int]] = []  # containers, text, characters in links
+        self.names: list[frozenset[str]] = []  # with a listed word, around each block
         self.feed(html)
         self.close()
         self.end_block()
+        self.leave_out_named()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
             self.blocks.append((tuple(self.inside), text, min(self.linked, len(text))))
+            self.names.append(frozenset(self.named))
         self.pieces, self.linked = [], 0
 
+    def leave_out_named(self) -> None:
+        """Remove the blocks inside elements that their names leave out; outer names are judged first."""
+        sizes: Counter[frozenset[str]] = Counter()
+        for names, (_, text, linked) in zip(self.names, self.blocks, strict=True):
+            sizes[names] += len(text) - linked
+        sure = {name for name, share in self.shares.items() if share == NAMED_SHARE}
+        for name, share in self.shares.items():
+            sure.discard(name)
+            bearing = [names for names in sizes if name in names]
+            held = sum(sizes[names] for names in bearing)
+            # Other menus and comments don't count as the text that is left without these elements.
+            rest = sum(size for names, size in sizes.items() if name not in names and sure.isdisjoint(names))
+            if share and held <= share * (held + rest):
+                for names in bearing:
+                    del sizes[names]
+        self.blocks = [block for names, block in zip(self.names, self.blocks, strict=True) if names in sizes]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             self.link += tag == "a"
@@ -71,18 +102,34 @@ class PageBlocks(HTMLParser):
         if tag in VOID:
             return
         if tag == "body":  # whatever the head left open ends here
-            self.open, self.inside, self.skipped = [], [0], 0
+            self.open, self.inside, self.named, self.skipped = [], [0], [], 0
         named = {k: (v or "").lower() for k, v in attrs if k in ("class", "id")}
-        words = set(re.split(r"[^a-z]+", " ".join(named.values()))) if named else set()
-        if tag in LEFT_OUT or (words & LEFT_OUT_NAMES and tag not in ("body", "article", "main")):
-            self.open.append((tag, -1))
-            self.skipped += 1
-        elif tag in CONTAINERS:
+        listed = {}
+        for name in " ".join(named.values()).split():
+            words = [word for word in re.split(r"[^a-z]+", name) if word]
+            if not LEFT_OUT_NAMES.isdisjoint(words):
+                alike = "-".join(re.findall(r"\b[a-z]+\b", name.replace("_", "-"))) or "-".join(words)  # without numbers
+                listed[alike] = NAMED_SHARE if words[0] in LEFT_OUT_NAMES else VAGUE_SHARE
+        if tag == "main":
+            self.shares.update(dict.fromkeys(self.named, 0.0))
+        elif tag == "article" and not self.skipped and NAMED_SHARE not in listed.values():
+            self.articles += 1
+            if self.articles == 1:
+                self.shares.update({name: min(self.shares[name], VAGUE_SHARE) for name in self.named})
+        if tag in ("body", "article", "main"):
+            listed = {}
+        for name, share in listed.items():
+            self.shares.setdefault(name, share)
+        self.named.extend(listed)
+        left_out, container = tag in LEFT_OUT, tag in CONTAINERS
+        self.skipped += left_out
+        if container:
             classes = ".".join(sorted(set(re.sub(r"\d+", "0", named.get("class", "")).split())))
             self.paths.append(f"{self.paths[self.inside[-1]]}/{tag}{'.' if classes else ''}{classes}")
             self.tags.append(tag)
-            self.open.append((tag, len(self.paths) - 1))
             self.inside.append(len(self.paths) - 1)
+        if left_out or container or listed:
+            self.open.append((tag, left_out, container, len(listed)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -93,13 +140,13 @@ class PageBlocks(HTMLParser):
             self.link = max(0, self.link - (tag == "a"))
             return
         self.end_block()
-        if any(opened == tag for opened, _ in self.open):
+        if any(opened == tag for opened, *_ in self.open):
             while True:
-                opened, number = self.open.pop()
-                if number < 0:
-                    self.skipped -= 1
-                else:
+                opened, left_out, container, listed = self.open.pop()
+                self.skipped -= left_out
+                if container:
                     self.inside.pop()
+                del self.named[len(self.named) - listed :]
                 if opened == tag:
                     break
 
