@@ -70,6 +70,13 @@ def test_repeated_passages_are_cut(odd_texts):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_a_passage_that_repeats_only_itself_is_cut_at_any_place(spark):
+    texts = [(at, " ".join(words(at, 1000))[:at] + "x" * 260) for at in (100, 3990)]
+    for row in texts:  # one by one, as the passage would be repeated otherwise
+        found = cut_repeats(spark.createDataFrame([row], "doc_id long, text string")).first()["cut"]
+        assert (found["n_removed"], found["n_spans"]) == (260, 1)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_index_finds_every_repeated_string(seed):
     draw = random.Random(seed)

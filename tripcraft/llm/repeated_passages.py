@@ -7,10 +7,10 @@ else in the documents. Strings meet without sorting all texts at once:
    with the same leader form a stretch of text, and equal strings always have
    equal leaders.
 2. Stretches that are equal as a whole are repeated. Where a leader stands in
-   different stretches, they are put together and indexed: a Burrows-Wheeler
-   transform is searched breadth first, from short common prefixes to longer
-   ones, by extending strings to the left. What is still undivided at the
-   given length is repeated.
+   different stretches, or more than once in a string, the stretches are put
+   together and indexed: a Burrows-Wheeler transform is searched breadth first,
+   from short common prefixes to longer ones, by extending strings to the left.
+   What is still undivided at the given length is repeated.
 3. A leader with more stretches than one task can index has its strings
    compared one by one, by hash.
 """
@@ -53,21 +53,28 @@ def rolling_hashes(content: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The leader, first string and number of strings of each stretch of a text."""
-    if len(text) < length:
-        return (np.empty(0, np.int64),) * 3
-    hashes = rolling_hashes(np.frombuffer(text, np.uint8), LEADER_BYTES)
-    # The place in the low bits keeps apart the occurrences of one leader.
-    least = (hashes & ~_PLACES) | (np.arange(len(hashes), dtype=np.uint64) & _PLACES)
-    step, width = 1, length - LEADER_BYTES + 1
+def least_of_each(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every width neighbouring values."""
+    step = 1
     while 2 * step <= width:
-        least = np.minimum(least[:-step], least[step:])
+        values = np.minimum(values[:-step], values[step:])
         step *= 2
-    if width > step:
-        least = np.minimum(least[: step - width], least[width - step :])
+    return np.minimum(values[: step - width], values[width - step :]) if width > step else values
+
+
+def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The leader, first string and number of strings of each stretch of a text, and whether a string holds its leader twice."""
+    if len(text) < length:
+        return (np.empty(0, np.int64),) * 4
+    hashes = rolling_hashes(np.frombuffer(text, np.uint8), LEADER_BYTES) & ~_PLACES
+    # The place in the low bits keeps apart the occurrences of one leader.
+    places = np.arange(len(hashes), dtype=np.uint64) & _PLACES
+    least = least_of_each(hashes | places, length - LEADER_BYTES + 1)
+    # With the places reversed, another occurrence wins wherever there is one.
+    twice = (least ^ least_of_each(hashes | (places ^ _PLACES), length - LEADER_BYTES + 1)) != _PLACES
     starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-    return (least[starts] >> np.uint64(12)).astype(np.int64), starts, np.diff(np.append(starts, len(least)))
+    strings = np.diff(np.append(starts, len(least)))
+    return (least[starts] >> np.uint64(12)).astype(np.int64), starts, strings, np.logical_or.reduceat(twice, starts)
 
 
 def suffix_order(content: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -144,9 +151,10 @@ def repeated_starts(content: np.ndarray, length: int) -> np.ndarray:
 
 
 def find_stretches(texts: DataFrame, length: int, wanted: np.ndarray | None, with_text: bool) -> DataFrame:
-    """Rows (text_id, leader, content, start, strings, known, stretch) for the texts (text_id, text).
+    """Rows (text_id, leader, content, start, strings, twice, known, stretch) for the texts (text_id, text).
 
-    content is a hash of the stretch. Of equal texts in one partition, two stand
+    content is a hash of the stretch. A stretch with its leader twice in a string
+    may repeat strings of its own. Of equal texts in one partition, two stand
     for all. From the third equal stretch of a batch on, a stretch is known to be
     repeated; it gets a leader of its own, so that a very common one isn't
     gathered in one task. With the texts of the stretches, only one of equal ones
@@ -163,17 +171,17 @@ def find_stretches(texts: DataFrame, length: int, wanted: np.ndarray | None, wit
                 seen[text_id] = seen.get(text_id, 0) + 1
                 if seen[text_id] > (1 if with_text else 2):
                     continue
-                leaders, starts, strings = stretches(text, length)
+                leaders, starts, strings, twice = stretches(text, length)
                 if leaders_wanted is not None and len(leaders):
                     at = np.minimum(np.searchsorted(leaders_wanted, leaders), len(leaders_wanted) - 1)
                     kept = leaders_wanted[at] == leaders
-                    leaders, starts, strings = leaders[kept], starts[kept], strings[kept]
-                found.append((np.full(len(leaders), text_id), leaders, starts, strings))
+                    leaders, starts, strings, twice = leaders[kept], starts[kept], strings[kept], twice[kept]
+                found.append((np.full(len(leaders), text_id), leaders, starts, strings, twice))
                 parts = [text[a:b] for a, b in zip(starts.tolist(), (starts + strings + length - 1).tolist(), strict=True)]
                 names.extend(map(xxhash.xxh3_64_intdigest, parts))
                 if with_text:
                     slices.extend(parts)
-            columns = [np.concatenate([row[i] for row in found] or [np.empty(0, np.int64)]).astype(np.int64) for i in range(4)]
+            columns = [np.concatenate([row[i] for row in found] or [np.empty(0, np.int64)]).astype(np.int64) for i in range(5)]
             content = np.array(names, np.uint64).astype(np.int64)
             order = np.argsort(content, kind="stable")
             first = np.searchsorted(content[order], content[order])
@@ -184,20 +192,20 @@ def find_stretches(texts: DataFrame, length: int, wanted: np.ndarray | None, wit
             leader = np.where(known, own, columns[1])
             rows = pa.RecordBatch.from_arrays(
                 [
-                    *map(pa.array, (columns[0], leader, content, columns[2], columns[3], known)),
+                    *map(pa.array, (columns[0], leader, content, columns[2], columns[3], columns[4] > 0, known)),
                     pa.array(slices, pa.binary()) if with_text else pa.nulls(len(content), pa.binary()),
                 ],
-                names=["text_id", "leader", "content", "start", "strings", "known", "stretch"],
+                names=["text_id", "leader", "content", "start", "strings", "twice", "known", "stretch"],
             )
             yield rows.filter(pa.array(place == 0)) if with_text else rows
 
     return texts.mapInArrow(
-        run, "text_id long, leader long, content long, start long, strings long, known boolean, stretch binary"
+        run, "text_id long, leader long, content long, start long, strings long, twice boolean, known boolean, stretch binary"
     )
 
 
 def index_stretches(found: DataFrame, length: int) -> DataFrame:
-    """Rows (text_id, start, end): the bytes that repeated strings cover, for stretches whose leaders stand in several."""
+    """Rows (text_id, start, end): the bytes that repeated strings cover, by an index of the stretches of each leader."""
 
     def search(parts: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
         gap = bytes([GAP])
@@ -259,21 +267,22 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     repeated = (
         find_stretches(texts, length, None, with_text=False).drop("stretch")
         .withColumns({"least": F.min("content").over(leader), "most": F.max("content").over(leader), "times": F.count("*").over(leader)})
-        .where("times > 1 or known")
+        .where("times > 1 or known or twice")
         .withColumn("copies", F.when(F.col("known"), 2).otherwise(F.count("*").over(content)))
-        .select("text_id", "leader", "content", "start", "strings", "copies", (F.col("least") < F.col("most")).alias("differ"))
+        .withColumn("indexed", F.expr("least < most or (twice and copies = 1)"))
+        .select("text_id", "leader", "content", "start", "strings", "copies", "indexed")
         .checkpoint()
     )
     spans = repeated.where("copies > 1").select("text_id", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
-    differing = repeated.where("differ").select("leader", "content").distinct().groupBy("leader").count().checkpoint()
-    amount = differing.count()
+    indexed = repeated.where("indexed").select("leader", "content").distinct().groupBy("leader").count().checkpoint()
+    amount = indexed.count()
     if not amount:
         return spans
-    wanted = np.sort(differing.select("leader").toArrow()["leader"].to_numpy()) if amount <= SENT_LEADERS else None
+    wanted = np.sort(indexed.select("leader").toArrow()["leader"].to_numpy()) if amount <= SENT_LEADERS else None
     found = find_stretches(texts, length, wanted, with_text=True)
     if wanted is None:
-        found = found.join(differing.select("leader"), "leader", "left_semi")
-    crowded = differing.where(F.col("count") > CROWDED).select("leader")
+        found = found.join(indexed.select("leader"), "leader", "left_semi")
+    crowded = indexed.where(F.col("count") > CROWDED).select("leader")
     if crowded.isEmpty():
         return spans.union(index_stretches(found, length))
     return (
