@@ -29,11 +29,13 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near copies; of equal rows, one.
 
-    Documents without a doc_id all stay.
+    Documents without a doc_id all stay. Where a doc_id has several texts, each
+    is judged by itself.
     """
-    groups = group_near_copies(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("content")))
+    docs_by_row = docs.withColumn("row", row)
+    others = group_near_copies(docs_by_row, "row").where("row != component_id").select("row").distinct()
+    named = docs_by_row.where("doc_id is not null").join(others, "row", "left_anti").dropDuplicates(["doc_id", "text"])
     return named.select(docs.columns).union(docs.where("doc_id is null"))
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_copies
 from tripcraft.llm.benchmark_overlap import find_overlaps, words_of
 from tripcraft.llm.byte_contexts import score_texts
 from tripcraft.llm.chat_perspectives import rotate_perspectives
@@ -56,6 +57,13 @@ def test_near_copies_share_a_group(odd_texts):
     assert {i for (i, _), group in found.items() if group == i} >= {4, 5, 11, 12, 13}
 
 
+def test_texts_that_share_a_doc_id_are_kept_or_dropped_one_by_one(spark):
+    copied, clean, twice = (" ".join(words(seed, 300)) for seed in (1, 2, 3))
+    texts = [(1, copied), (5, copied + " end"), (5, clean), (5, clean), (7, twice), (7, twice + " end"), (None, copied)]
+    kept = keep_one_of_near_copies(spark, spark.createDataFrame(texts, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"][:99]) for r in kept) == [(0, copied[:99]), (1, copied[:99]), (5, clean[:99]), (7, twice[:99])]
+
+
 def test_repeated_passages_are_cut(odd_texts):
     texts = [(r["doc_id"], (r["text"] or "").encode()) for r in rows(odd_texts)]
     seen = Counter(text[i : i + 200] for _, text in texts for i in range(len(text) - 199))
