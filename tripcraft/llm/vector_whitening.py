@@ -70,37 +70,46 @@ def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
 
 
 def totals(vectors: DataFrame, of: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
-    """Per length of vector, the sum of what `of` (length, x, weights) makes of all batches.
+    """Per length of vector, the sum of the matrices that `of` (length, x, weights) makes of all batches.
 
-    Every task adds up its own batches; what reaches the driver depends on the length only.
+    Every task adds up its own batches, and then the rows of a matrix are added
+    up apart from each other. What reaches the driver depends on the length only.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_batch(sums: dict[tuple[int, int], np.ndarray]) -> pa.RecordBatch:
+        lengths, rows = ([key[i] for key in sums] for i in (0, 1))
+        columns = [pa.array(lengths, pa.int64()), pa.array(rows, pa.int64()), pa.array(list(sums.values()), pa.list_(pa.float64()))]
+        return pa.RecordBatch.from_arrays(columns, names=["length", "row", "total"])
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, np.ndarray] = {}
         for length, part, x in matrices(batches):
             found[length] = found.get(length, 0) + of(length, x, part.column("weight").to_numpy().astype(float))
-        if found:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found)), pa.array([total.ravel() for total in found.values()], pa.list_(pa.float64()))],
-                names=["length", "total"],
-            )
+        yield as_batch({(length, i): row for length, total in found.items() for i, row in enumerate(total)})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for length, i, total in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                found[length, i] = found.get((length, i), 0) + np.array(total)
+        yield as_batch(found)
 
-    parts = vectors.select("x", "weight").mapInArrow(run, "length long, total array<double>")
-    sums = parts.select("length", F.posexplode("total")).groupBy("length", "pos").agg(F.sum("col").alias("total"))
-    rows = sums.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).alias("all")).select("length", "all.total")
-    return {length: np.array(total) for length, total in rows.collect()}
+    shape = "length long, row long, total array<double>"
+    rows = vectors.select("x", "weight").mapInArrow(multiply, shape).repartition("length", "row").mapInArrow(add_up, shape).collect()
+    lengths = {row.length for row in rows}
+    return {length: np.array([row.total for row in sorted(rows) if row.length == length]) for length in lengths}
 
 
 def covariance(vectors: DataFrame, numbers: dict[int, int], of: Callable[[int, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
     """Per length, the weighted covariance of what `of` makes of the vectors, centred before it is multiplied."""
-    sums = totals(vectors, lambda length, x, weights: weights @ of(length, x))
-    means = {length: sums.get(length, np.empty(0)) / number for length, number in numbers.items()}
+    sums = totals(vectors, lambda length, x, weights: weights[None] @ of(length, x))
+    means = {length: total[0] / numbers[length] for length, total in sums.items()}
 
     def products(length: int, x: np.ndarray, weights: np.ndarray) -> np.ndarray:
         off = of(length, x) - means[length]
         return (off * weights[:, None]).T @ off / numbers[length]
 
-    return {length: total.reshape(len(means[length]), -1) for length, total in totals(vectors, products).items()}
+    return totals(vectors, products)
 
 
 def fit_spaces(vectors: DataFrame, components: int = COMPONENTS) -> dict[int, Space]:
@@ -127,11 +136,12 @@ def whiten(
 ) -> DataFrame:
     """Per vector: its key, n (vectors fitted on), deviation, whitened and explained (arrays by component), identity_error.
 
-    Vectors that are null or hold a null or an entry that is not finite are left
-    out, as are those with an entry too large for a long. weighted=False counts equal vectors once in the fit. Vectors of another
-    length are a space of their own. A component without spread is left out, so
-    the arrays are shorter where there are fewer different vectors than
-    components, and empty where all vectors are equal. deviation is the exact sum
+    Vectors that are null or hold a null, an entry that is not finite or one too
+    large for a long are left out, as are those without entries. weighted=False
+    counts equal vectors once in the fit. Vectors of another length are a space
+    of their own. A component without spread is left out, so the arrays are
+    shorter where there are fewer different vectors than components, and empty
+    where all vectors are equal. deviation is the exact sum
     of (n * x - sum of all x) squared, null where it exceeds a long.
     identity_error is the largest difference between the covariance of the
     whitened vectors and the identity. Repeated rows stay. The other columns
