@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 #: Neighbours hashed together.
 RUN = 16
 #: Nodes that one window holds, a multiple of RUN.
-BLOCK = RUN**3
+BLOCK = RUN**2
 #: What a leaf is hashed from.
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
