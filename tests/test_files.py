@@ -134,12 +134,12 @@ def test_every_value_survives_a_csv_file(spark, data_root, tmp_path):
     assert_same_rows(back.collect(), trips.collect())
 
 
-def test_a_large_csv_file_is_split(spark, tmp_path, make_trips):
+def test_a_large_csv_file_without_line_breaks_in_fields_is_split(spark, tmp_path, make_trips):
     trips = make_trips([{}] * 2000).drop("file_id", "loaded_at").coalesce(1)
     write_csv(trips, str(tmp_path / "trips.csv"), header=True)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     try:
-        back = read_trips(spark, str(tmp_path / "trips.csv"))
+        back = read_trips(spark, str(tmp_path / "trips.csv"), multiline=False)
         assert back.rdd.getNumPartitions() > 1
         assert back.count() == 2000
     finally:

@@ -46,8 +46,10 @@ DECIMAL_FIELDS = (
 )
 DOUBLE_FIELDS = ("hourly_rate", "dollars_per_mile")
 
-# Money and durations carry at most a few decimals; 18 digits with 6 after the
-# point holds every delivered value exactly, so sums of them are exact too.
+# What sums, means and comparisons read: 20 digits before and 12 after the point.
+# Sums of them keep 26 digits before the point, so they are exact too.
+NUMBER = DecimalType(32, 12)
+# The type of money and durations in tables with typed columns.
 MONEY = DecimalType(18, 6)
 
 # A plain decimal numeral with an optional sign, allowing surrounding white
@@ -55,6 +57,8 @@ MONEY = DecimalType(18, 6)
 NUMERAL_PATTERN = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"
 # The same shape, capturing only the whole part (the fraction is dropped).
 WHOLE_PART_PATTERN = r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$"
+# A plain numeral without a minus sign, or minus zero.
+NOT_NEGATIVE_PATTERN = r"^\s*(?:\+?[0-9]+(?:\.[0-9]+)?|-0+(?:\.0+)?)\s*$"
 
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z: the range of
 # instants whose UTC calendar date has a four-digit year.
@@ -62,6 +66,8 @@ MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
 SECONDS_PER_DAY = 86400
+# More seconds than lie between the first and the last instant.
+LONGEST_SECONDS = 10**12
 
 
 def _col(c: Column | str) -> Column:
@@ -78,9 +84,29 @@ def is_numeral(c: Column | str) -> Column:
     return _col(c).rlike(NUMERAL_PATTERN)
 
 
-def to_decimal(c: Column | str) -> Column:
+def to_decimal(c: Column | str, kind: DecimalType = NUMBER) -> Column:
     """Exact decimal value of a numeral field, NULL for junk."""
-    return numeral(c).try_cast(MONEY)
+    return numeral(c).try_cast(kind)
+
+
+def is_not_negative(c: Column | str) -> Column:
+    """True when ``c`` is a plain numeral of 0 or more, however many digits it has; never NULL."""
+    return F.coalesce(_col(c).rlike(NOT_NEGATIVE_PATTERN), F.lit(False))
+
+
+def whole_seconds(c: Column | str) -> Column:
+    """A numeral field cut to whole seconds, NULL for junk.
+
+    Numbers too large for any calendar are kept as the largest or smallest
+    value that can still be added to a time.
+    """
+    c = _col(c)
+    # As in epoch_seconds, a plain integer needs no pattern.
+    direct = c.try_cast(LongType())
+    whole = F.nullif(F.regexp_extract(c, WHOLE_PART_PATTERN, 1), F.lit(""))
+    limit = F.when(whole.startswith("-"), -LONGEST_SECONDS).when(whole.isNotNull(), LONGEST_SECONDS)
+    secs = F.coalesce(F.when(direct.cast("string") == c, direct), whole.try_cast(LongType()), limit)
+    return F.when(secs > LONGEST_SECONDS, LONGEST_SECONDS).when(secs < -LONGEST_SECONDS, -LONGEST_SECONDS).otherwise(secs)
 
 
 def to_double(c: Column | str) -> Column:
@@ -158,6 +184,15 @@ def label(a: Column | str, sep: str, b: Column | str) -> Column:
     return F.concat(_col(a).cast("string"), F.lit(sep), _col(b).cast("string"))
 
 
+def trip_fingerprint() -> Column:
+    """A 128-bit digest of the 15 trip fields (NULLs distinguished), the de-duplication key.
+
+    16 bytes per trip instead of all fields keep shuffles and streaming state
+    small; at 128 bits a collision among trillions of trips is negligible.
+    """
+    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in TRIP_FIELDS]))))
+
+
 def exact_sum(value: Column) -> Column:
     """Exact decimal sum of a parsed field, returned as a double (NULL if none)."""
     return F.sum(value).cast(DoubleType())

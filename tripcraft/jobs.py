@@ -21,9 +21,12 @@ from tripcraft.functions.parsing import LOAD_FIELDS, TRIP_FIELDS
 from tripcraft.operators.lookup import check_zones
 from tripcraft.plans import (
     boroughs,
+    cleaning,
     daily,
     deliveries,
     enrich,
+    fares,
+    fleet,
     graph,
     ingest,
     models,
@@ -31,6 +34,7 @@ from tripcraft.plans import (
     quality,
     report,
     routes,
+    sketches,
     statistics,
     time_of_day,
     waiting,
@@ -39,6 +43,8 @@ from tripcraft.sources import csv_lines
 from tripcraft.sources.files import (
     enable_checkpoints,
     read_table,
+    read_trips,
+    read_zones,
     run_stamp,
     stamped_path,
     work_dir,
@@ -178,6 +184,17 @@ def negative_profit_trips_by_business_month(spark: SparkSession, data_dir: str)
     return monthly.negative_profit_trips(_trips(spark, data_dir))
 
 
+def fare_index_by_month(spark: SparkSession, data_dir: str, base_month: str = "2023-01") -> DataFrame:
+    """Fares per business and month against a base month, with its mix of routes."""
+    enable_checkpoints(spark)
+    return fares.fare_index_by_month(_trips(spark, data_dir), _zones(spark, data_dir), base_month)
+
+
+def trip_totals_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, fares and driver pay by business, pickup borough and month, with every subtotal."""
+    return fares.trip_totals_with_subtotals(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
 # -- boroughs ------------------------------------------------------------------
 
 
@@ -355,6 +372,25 @@ def wait_zscore_anomaly_days(spark: SparkSession, data_dir: str, threshold: floa
     return waiting.wait_zscore_anomaly_days(_trips(spark, data_dir), _zones(spark, data_dir), threshold)
 
 
+# -- cars and rides under way ----------------------------------------------------
+
+
+def peak_rides_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most rides under way at once in each hour."""
+    enable_checkpoints(spark)
+    return fleet.peak_rides_by_hour(_trips(spark, data_dir))
+
+
+def zone_car_balance_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides ending against rides beginning per zone and New York local hour."""
+    return fleet.zone_car_balance_by_hour(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
+def last_dropoff_before_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, when a car last came free in its pickup zone."""
+    return fleet.last_dropoff_before_request(_trips(spark, data_dir))
+
+
 # -- daily series --------------------------------------------------------------
 
 
@@ -411,6 +447,34 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str, output: str | N
     return quality.quarantined_trips(trips, zones)
 
 
+def clean_trip_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, period: tuple[_dt.date, _dt.date] = cleaning.PERIOD
+) -> DataFrame:
+    """The analysis-ready trips, written to ``<output>/clean``; unusable ones go to ``<output>/quarantined``."""
+    enable_checkpoints(spark)
+    output = output or _new_folder(spark, "clean_trip_table", data_dir)
+    return cleaning.clean_trips(_trips(spark, data_dir), _zones(spark, data_dir), output, period)
+
+
+def load_daily_drops(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Trips of the daily CSV drops that the clean trip table at ``target`` gained, in this or an earlier run."""
+    enable_checkpoints(spark)
+    target = target or state_dir(spark, "load_daily_drops", data_dir)
+    lines = read_table(spark, data_dir, "trip_csv_lines")
+    drops, rejects = csv_lines.parse_csv_lines(lines), csv_lines.csv_line_rejects(lines)
+    return cleaning.load_new_trips(drops, rejects, _trips(spark, data_dir), _zones(spark, data_dir), target)
+
+
+def csv_trip_handover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The trips as read back from the CSV files ``<output>/trips.csv``, written with ``<output>/zones.csv``."""
+    output = output or _new_folder(spark, "csv_trip_handover", data_dir)
+    write_csv(_trips(spark, data_dir).select(*TRIP_FIELDS), f"{output}/trips.csv", mode="errorifexists", header=True)
+    write_csv(read_table(spark, data_dir, "zone_lookup"), f"{output}/zones.csv", mode="errorifexists", header=True)
+    zones = read_zones(spark, f"{output}/zones.csv", line_sep="\n")
+    LOG.info("handed over %d zones in %s", zones.count(), output)
+    return read_trips(spark, f"{output}/trips.csv", line_sep="\n")
+
+
 def dedup_exact_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trip rows with their number of copies."""
     return quality.dedup_exact_rows(_trips(spark, data_dir))
@@ -456,6 +520,11 @@ def dedup_resent_files(spark: SparkSession, data_dir: str, dropped_output: str |
     return deliveries.dedup_resent_files(trips, files, choice)
 
 
+def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips added or lost when a file was delivered again."""
+    return deliveries.resent_file_changes(_trips(spark, data_dir), _files(spark, data_dir))
+
+
 def file_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared against loaded rows per delivered file."""
     enable_checkpoints(spark)
@@ -497,6 +566,16 @@ def upsert_monthly_totals(
     return ingest.current_summary(spark, target)
 
 
+def distinct_trips_by_month(
+    spark: SparkSession, data_dir: str, target: str | None = None, file_ids: list[int] | None = None
+) -> DataFrame:
+    """Rows and estimated distinct trips per business and month, from the summaries kept at ``target``."""
+    enable_checkpoints(spark)
+    target = target or state_dir(spark, "distinct_trips_by_month", data_dir)
+    LOG.info("summarised %d new deliveries", sketches.summarise_new_deliveries(_trips(spark, data_dir), target))
+    return sketches.distinct_trips_by_month(sketches.stored_summaries(spark, target), file_ids)
+
+
 # -- raw CSV lines -------------------------------------------------------------
 
 

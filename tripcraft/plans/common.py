@@ -61,11 +61,11 @@ PARSED_TRIPS_SQL = r"""
 WITH raw_trips AS (
   SELECT *,
     TRY_CAST(NULLIF(regexp_extract(date, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1), '') AS BIGINT) AS raw_secs,
-    TRY_CAST(NULLIF(regexp_extract(driver_total_pay, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(18,6)) AS pay,
-    TRY_CAST(NULLIF(regexp_extract(rideshare_profit, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(18,6)) AS profit,
-    TRY_CAST(NULLIF(regexp_extract(passenger_fare, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(18,6)) AS fare,
-    TRY_CAST(NULLIF(regexp_extract(trip_length, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(18,6)) AS len,
-    TRY_CAST(NULLIF(regexp_extract(request_to_pickup, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(18,6)) AS wait,
+    TRY_CAST(NULLIF(regexp_extract(driver_total_pay, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(32,12)) AS pay,
+    TRY_CAST(NULLIF(regexp_extract(rideshare_profit, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(32,12)) AS profit,
+    TRY_CAST(NULLIF(regexp_extract(passenger_fare, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(32,12)) AS fare,
+    TRY_CAST(NULLIF(regexp_extract(trip_length, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(32,12)) AS len,
+    TRY_CAST(NULLIF(regexp_extract(request_to_pickup, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1), '') AS DECIMAL(32,12)) AS wait,
     TRY_CAST(NULLIF(regexp_extract(hourly_rate, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1), '') AS DOUBLE) AS rate
   FROM trip_records
 ), t AS (

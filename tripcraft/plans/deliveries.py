@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcraft.functions.parsing import epoch_seconds, exact_sum, label, to_decimal, utc_date, year_month
+from tripcraft.functions.parsing import TRIP_FIELDS, epoch_seconds, exact_sum, label, to_decimal, utc_date, year_month
 from tripcraft.plans.common import PARSED_TRIPS_SQL, request_month, with_request_fields
 
 
@@ -64,6 +64,34 @@ def dropped_deliveries(trips: DataFrame, files: DataFrame, choice: DataFrame | N
     )
 
 
+def resent_file_changes(trips: DataFrame, files: DataFrame) -> DataFrame:
+    """Trips that a sender added to or left out of a file when delivering it again.
+
+    Each delivery of a path is compared with the one just before it. Equal trips
+    are counted on both sides, so one that was delivered twice and then once is
+    one lost copy. A trip counts +1 where its file is the newer delivery and -1
+    where it is the older one; only trips of re-sent files are moved.
+    """
+    before = F.lag("file_id").over(Window.partitionBy("file_path").orderBy("landed_at", "file_id"))
+    pairs = files.select("file_path", before.alias("old_file_id"), F.col("file_id").alias("new_file_id")).where("old_file_id is not null")
+    sides = pairs.select("*", F.inline(F.array(
+        F.struct(F.col("new_file_id").alias("file_id"), F.lit(1).alias("side")),
+        F.struct(F.col("old_file_id").alias("file_id"), F.lit(-1).alias("side")),
+    )))
+    if files.count() <= MAX_BROADCAST_FILES:
+        sides = F.broadcast(sides)
+    copies = F.sum("side")
+    changed = trips.join(sides, "file_id").groupBy("file_path", "old_file_id", "new_file_id", *TRIP_FIELDS).agg(copies.alias("_more"))
+    return changed.where("_more != 0").select(
+        "file_path",
+        "old_file_id",
+        "new_file_id",
+        F.when(F.col("_more") > 0, "added").otherwise("lost").alias("change"),
+        F.abs("_more").alias("copies"),
+        *TRIP_FIELDS,
+    )
+
+
 def file_row_reconciliation(trips: DataFrame, files: DataFrame) -> DataFrame:
     """Declared against loaded rows per delivery, plus one 'orphan' row for unknown file ids.
 
@@ -206,3 +234,13 @@ FROM t JOIN f ON t.file_id = f.file_id
 GROUP BY 1
 """
 )
+
+RESENT_FILE_CHANGES_SQL = (
+    "WITH pairs AS (SELECT file_path, lag(file_id) OVER (PARTITION BY file_path ORDER BY landed_at, file_id) AS old_file_id, "
+    "file_id AS new_file_id FROM trip_files), sides AS ("
+    "SELECT p.*, 1 AS side, r.* FROM pairs p JOIN trip_records r ON r.file_id = new_file_id WHERE old_file_id IS NOT NULL "
+    "UNION ALL SELECT p.*, -1, r.* FROM pairs p JOIN trip_records r ON r.file_id = old_file_id) "
+    "SELECT file_path, old_file_id, new_file_id, CASE WHEN sum(side) > 0 THEN 'added' ELSE 'lost' END AS change, "
+    f"CAST(abs(sum(side)) AS BIGINT) AS copies, {', '.join(TRIP_FIELDS)} FROM sides "
+    f"GROUP BY file_path, old_file_id, new_file_id, {', '.join(TRIP_FIELDS)} HAVING sum(side) <> 0"
+)

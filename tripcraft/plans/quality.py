@@ -17,8 +17,10 @@ from tripcraft.functions.parsing import (
     DECIMAL_FIELDS,
     DOUBLE_FIELDS,
     LOAD_FIELDS,
+    MONEY,
     TRIP_FIELDS,
     epoch_seconds,
+    is_not_negative,
     is_numeral,
     numeral,
     to_decimal,
@@ -28,7 +30,7 @@ from tripcraft.functions.parsing import (
 from tripcraft.operators.lookup import ZoneLookup, check_zones, lookup
 from tripcraft.plans.common import PARSED_TRIPS_SQL, request_month, with_request_fields
 
-LOCATION_PATTERN = r"^[0-9]+$"
+LOCATION_PATTERN = r"^[0-9]+\z"
 
 
 def typed_trips(trips: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def typed_trips(trips: DataFrame) -> DataFrame:
     cols: list[Column] = []
     for name in TRIP_FIELDS:
         if name in DECIMAL_FIELDS:
-            cols.append(to_decimal(name).alias(name))
+            cols.append(to_decimal(name, MONEY).alias(name))
         elif name in DOUBLE_FIELDS:
             cols.append(to_double(name).alias(name))
         elif name == "date":
@@ -108,22 +110,25 @@ def trip_quality_report(trips: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
-def _non_negative(name: str) -> Column:
-    return F.coalesce(to_decimal(name) >= 0, F.lit(False))
-
+def with_rejection_reasons(
+    trips: DataFrame, zones: ZoneLookup | DataFrame, period: tuple[_dt.date, _dt.date] | None = None
+) -> DataFrame:
+    """Trips plus ``reasons``: the checks each row fails, in a fixed order.
 
-def with_rejection_reasons(trips: DataFrame, zones: ZoneLookup | DataFrame) -> DataFrame:
-    """Trips plus ``reasons``: the checks each row fails, in a fixed order."""
+    A date must be readable and, with ``period``, lie between its two days (inclusive).
+    """
     checked = check_zones(zones)
+    secs = epoch_seconds("date")
+    dated = secs.isNotNull() if period is None else F.coalesce(utc_date(secs).between(*map(F.lit, period)), F.lit(False))
     t = lookup(trips, checked, "pickup_location", {"LocationID": "_pickup_match"})
     t = lookup(t, checked, "dropoff_location", {"LocationID": "_dropoff_match"})
     checks = [
         ("business", F.coalesce(F.col("business").isin(*BUSINESSES), F.lit(False))),
         ("pickup_zone", F.col("_pickup_match").isNotNull()),
         ("dropoff_zone", F.col("_dropoff_match").isNotNull()),
-        ("date", epoch_seconds("date").isNotNull()),
-        ("driver_total_pay", _non_negative("driver_total_pay")),
-        ("trip_length", _non_negative("trip_length")),
+        ("date", dated),
+        ("driver_total_pay", is_not_negative("driver_total_pay")),
+        ("trip_length", is_not_negative("trip_length")),
     ]
     reasons = F.filter(F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks]), lambda r: r.isNotNull())
     return t.withColumn("reasons", reasons).drop("_pickup_match", "_dropoff_match")
@@ -215,13 +220,13 @@ def out_of_period_trips(
 
 def fare_consistency_check(trips: DataFrame, per_mile_tolerance: float = 0.01) -> DataFrame:
     """How many rows each consistency check could test, and how many failed it."""
-    fare, pay, profit = to_decimal("passenger_fare"), to_decimal("driver_total_pay"), to_decimal("rideshare_profit")
+    fare, pay, profit = to_decimal("passenger_fare", MONEY), to_decimal("driver_total_pay", MONEY), to_decimal("rideshare_profit", MONEY)
     ride, scene_pickup, scene_dropoff = (
-        to_decimal("total_ride_time"),
-        to_decimal("on_scene_to_pickup"),
-        to_decimal("on_scene_to_dropoff"),
+        to_decimal("total_ride_time", MONEY),
+        to_decimal("on_scene_to_pickup", MONEY),
+        to_decimal("on_scene_to_dropoff", MONEY),
     )
-    length, per_mile = to_decimal("trip_length"), numeral("dollars_per_mile")
+    length, per_mile = to_decimal("trip_length", MONEY), numeral("dollars_per_mile")
     checks = {
         "profit": (fare.isNotNull() & pay.isNotNull() & profit.isNotNull(), profit != fare - pay),
         "duration": (
@@ -261,7 +266,7 @@ def hourly_rate_check(trips: DataFrame, tolerance: float = 0.01) -> DataFrame:
     from the expected one. NULL months are a month of their own.
     """
     t = with_request_fields(trips)
-    pay, scene, rate = to_decimal("driver_total_pay"), to_decimal("on_scene_to_dropoff"), to_decimal("hourly_rate")
+    pay, scene, rate = to_decimal("driver_total_pay", MONEY), to_decimal("on_scene_to_dropoff", MONEY), to_decimal("hourly_rate", MONEY)
     testable = F.coalesce(pay.isNotNull() & rate.isNotNull() & (scene > 0), F.lit(False))
     expected = pay * 3600 / scene
     failed = testable & F.coalesce(F.abs(rate - expected) > F.lit(tolerance), F.lit(False))
@@ -284,7 +289,7 @@ def zone_lookup_issues(zones: DataFrame) -> DataFrame:
     )
     issues = F.array(
         F.when(F.col("occurrences") > 1, F.lit("duplicate_id")),
-        F.when(~F.coalesce(F.col("LocationID").rlike(r"^(0|[1-9][0-9]*)$"), F.lit(False)), F.lit("non_numeric_id")),
+        F.when(~F.coalesce(F.col("LocationID").rlike(r"^(0|[1-9][0-9]*)\z"), F.lit(False)), F.lit("non_numeric_id")),
         F.when(F.col("missing_borough"), F.lit("missing_borough")),
         F.when(F.col("missing_zone"), F.lit("missing_zone")),
         F.when(F.col("padded_text"), F.lit("padded_text")),

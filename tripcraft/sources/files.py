@@ -19,6 +19,8 @@ from tripcraft.functions.parsing import LOAD_FIELDS, TRIP_FIELDS
 ZONE_FIELDS = ("LocationID", "Borough", "Zone", "service_zone")
 # Header spellings seen for the service zone column of the zone lookup.
 SERVICE_ZONE_HEADERS = ("service_zone", "Service Zone")
+# Stands for a NULL while a CSV file is read.
+NO_FIELD_HOLDS_THIS = "\x01 no value \x01"
 
 
 def _format_of(path: str, fmt: str | None) -> str:
@@ -30,13 +32,19 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "parquet"
 
 
-def read_any(spark: SparkSession, path: str, fmt: str | None = None, multiline: bool = False) -> DataFrame:
+def read_any(
+    spark: SparkSession, path: str, fmt: str | None = None, multiline: bool = True, line_sep: str | None = None
+) -> DataFrame:
     """Read a table: CSV with a header as all-text columns, else Parquet (or ``fmt``).
 
-    CSV follows RFC 4180: quoted fields may hold commas, and a doubled quote
-    stands for one. Large files are split between tasks. Pass ``multiline=True``
-    for files with line breaks inside quoted fields; each file is then read by
-    one task, so parallelism comes from the number of files.
+    CSV follows RFC 4180: quoted fields may hold commas and line breaks, and a
+    doubled quote stands for one. Each file is read by one task, so parallelism
+    comes from the number of files. Pass ``multiline=False`` for large files
+    known to have no line breaks inside fields; they are split between tasks.
+
+    Lines may end in any way, and then a line break inside a field is read as a
+    plain newline. With ``line_sep`` only that ends a line, and all others are
+    kept; files written by ``write_csv`` have ``"\\n"``.
     """
     fmt = _format_of(path, fmt)
     if fmt == "csv":
@@ -47,19 +55,22 @@ def read_any(spark: SparkSession, path: str, fmt: str | None = None, multiline:
             .option("multiLine", multiline)
             .option("escape", '"')
             # Only a field with nothing in it is NULL; "" is an empty text.
-            .option("nullValue", "\x01")
+            .option("nullValue", NO_FIELD_HOLDS_THIS)
+            .options(**({"lineSep": line_sep} if line_sep else {}))
             .csv(path)
         )
     return spark.read.format(fmt).load(path)
 
 
-def read_trips(spark: SparkSession, path: str, fmt: str | None = None, multiline: bool = False) -> DataFrame:
+def read_trips(
+    spark: SparkSession, path: str, fmt: str | None = None, multiline: bool = True, line_sep: str | None = None
+) -> DataFrame:
     """Trip rows with the 15 trip fields as text, bound by header name.
 
     Provenance columns (``file_id``, ``loaded_at``) are kept when the source
     has them. A missing trip field is an error, not a silent NULL column.
     """
-    df = read_any(spark, path, fmt, multiline)
+    df = read_any(spark, path, fmt, multiline, line_sep)
     missing = [c for c in TRIP_FIELDS if c not in df.columns]
     if missing:
         raise ValueError(f"trip table at {path} lacks fields {missing}")
@@ -68,13 +79,13 @@ def read_trips(spark: SparkSession, path: str, fmt: str | None = None, multiline
     return df.select(*keep)
 
 
-def read_zones(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_zones(spark: SparkSession, path: str, fmt: str | None = None, line_sep: str | None = None) -> DataFrame:
     """The zone lookup as text columns LocationID, Borough, Zone, service_zone.
 
     Accepts either 'service_zone' or 'Service Zone' as the header and any
     column order.
     """
-    df = read_any(spark, path, fmt)
+    df = read_any(spark, path, fmt, line_sep=line_sep)
     service = next((h for h in SERVICE_ZONE_HEADERS if h in df.columns), None)
     missing = [c for c in ZONE_FIELDS[:3] if c not in df.columns]
     if missing or service is None:
@@ -115,13 +126,16 @@ def stamped_path(prefix: str, when: _dt.datetime | None = None, name: str | None
     return f"{prefix}{middle}_{run_stamp(when)}"
 
 
+#: About 150 MB of trips.
+ROWS_PER_CSV_FILE = 1_000_000
+
 #: Quotes are doubled inside quoted fields, and blanks at either end of a value are kept.
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = False) -> str:
-    """Write ``df`` as CSV part files, one per partition, in parallel (RFC 4180 quoting)."""
-    df.write.mode(mode).options(header=header, **CSV_OPTIONS).csv(path)
+    """Write ``df`` as CSV part files in parallel (RFC 4180 quoting), small enough for one task each to read."""
+    df.write.mode(mode).options(header=header, maxRecordsPerFile=ROWS_PER_CSV_FILE, **CSV_OPTIONS).csv(path)
     return path
 
 
