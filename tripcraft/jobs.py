@@ -444,7 +444,7 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str, output: str | N
     output = output or _new_folder(spark, "quarantine_invalid_trips", data_dir)
     counts = quality.write_quarantine_split(trips, zones, output)
     LOG.info("accepted %d rows, quarantined %d rows; wrote %s", counts["accepted"], counts["quarantined"], output)
-    return quality.quarantined_trips(trips, zones)
+    return spark.read.parquet(f"{output}/quarantined").select(*quality.QUARANTINE_COLUMNS)
 
 
 def clean_trip_table(

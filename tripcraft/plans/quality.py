@@ -134,22 +134,12 @@ def with_rejection_reasons(
     return t.withColumn("reasons", reasons).drop("_pickup_match", "_dropoff_match")
 
 
+QUARANTINE_COLUMNS = ("business", "pickup_location", "dropoff_location", "date", "driver_total_pay", "trip_length", "file_id", "reasons")
+
+
 def quarantined_trips(trips: DataFrame, zones: ZoneLookup | DataFrame) -> DataFrame:
     """Rows failing at least one check, with their raw fields and reasons."""
-    return (
-        with_rejection_reasons(trips, zones)
-        .where(F.size("reasons") > 0)
-        .select(
-            "business",
-            "pickup_location",
-            "dropoff_location",
-            "date",
-            "driver_total_pay",
-            "trip_length",
-            "file_id",
-            "reasons",
-        )
-    )
+    return with_rejection_reasons(trips, zones).where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS)
 
 
 def write_quarantine_split(trips: DataFrame, zones: ZoneLookup | DataFrame, path: str) -> dict:

@@ -19,8 +19,8 @@ from tripcraft.functions.parsing import TRIP_FIELDS
 # file); beyond it the headers are joined by the adaptive planner.
 MAX_BROADCAST_HEADERS = 1_000_000
 
-# A comma outside double quotes: followed by an even number of quote characters.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: wrapped in double quotes as a whole, or else everything up to the next comma.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -34,7 +34,7 @@ def _clean_line() -> Column:
 
 def _fields(text: Column) -> Column:
     """Split a line on unquoted commas; unwrap quoted fields, '""' standing for '"'."""
-    parts = F.split(text, FIELD_SEPARATOR, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1))
     return F.transform(
         parts,
         lambda f: F.when(
