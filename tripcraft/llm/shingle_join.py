@@ -45,6 +45,8 @@ FREQUENT = 16
 MOST_FREQUENT = 1_000_000
 #: Sets of one shingle that one task compares with as many others.
 TILE = 1000
+#: Pairs whose counts are held at once.
+PAIRS_AT_ONCE = 20_000
 #: Entries of a node of the R-tree.
 FAN_OUT = 16
 #: Set ids sent to all executors at most; more are joined by shuffling.
@@ -191,6 +193,12 @@ def vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return read_counts(b"".join(column.to_pylist())).reshape(-1, GROUPS)
 
 
+def most_overlap(counts: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The largest possible overlap of each pair of rows, a slice of pairs at a time."""
+    slices = [slice(start, start + PAIRS_AT_ONCE) for start in range(0, len(left), PAIRS_AT_ONCE)]
+    return np.concatenate([np.empty(0, np.int64), *[np.minimum(counts[left[s]], counts[right[s]]).sum(axis=1) for s in slices]])
+
+
 def search_shingles(members: DataFrame, closest: bool) -> DataFrame:
     """Distinct pairs (a, b) of sets in different components that meet at a shingle and can link.
 
@@ -237,7 +245,7 @@ def search_shingles(members: DataFrame, closest: bool) -> DataFrame:
             left, right = left[new], right[new]
             if closest:
                 low, high = np.sort([column["component"][left], column["component"][right]], axis=0)
-                overlap = np.minimum(counts[left], counts[right]).sum(axis=1)
+                overlap = most_overlap(counts, left, right)
                 order = np.lexsort((-overlap, high, low, group[left]))
                 same = np.all([np.diff(x[order]) == 0 for x in (group[left], low, high)], axis=0)
                 first = order[np.append(True, ~same)[: len(order)]]
