@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,16 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about size bytes of text in a column; a longer text is a part of its own."""
+    for batch in batches:
+        lengths = np.array([len(text) for text in as_bytes(batch.column(column))], np.int64)
+        part = (np.cumsum(lengths) - lengths) // size
+        starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(starts, starts[1:], strict=False):
+            yield batch.slice(start, end - start)
+
+
 def fold(key: str, folds: int) -> Column:
     """A stable fold number for a row: crc32 of its key as text, modulo folds."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds

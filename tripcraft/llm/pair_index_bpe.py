@@ -22,11 +22,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.llm.batches import as_bytes, read_table
+from tripcraft.llm.batches import as_bytes, portions, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words of which the encodings are kept between batches.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
+#: Bytes of text that are split into words at once.
+TEXT_AT_ONCE = 4_000_000
 #: The split pattern of byte-level BPE vocabularies.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The same for characters below U+0250, with the classes written out; the standard library is twice as fast.
@@ -171,7 +173,7 @@ def encode_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PairIndexBpe(shared.value)
         known: dict[str, tuple] = {}
-        for batch in batches:
+        for batch in portions(batches, 1, TEXT_AT_ONCE):
             texts = [list(model.split(content.decode())) for content in as_bytes(batch.column(1))]
             if len(known) > KEPT_WORDS:
                 known.clear()
