@@ -14,6 +14,7 @@ from corpus_pipeline import keep_one_of_near_copies
 from tripcraft.llm.benchmark_overlap import find_overlaps, words_of
 from tripcraft.llm.byte_contexts import score_texts
 from tripcraft.llm.chat_perspectives import rotate_perspectives
+from tripcraft.llm.components import connected_components
 from tripcraft.llm.page_text import extract_main_text
 from tripcraft.llm.pair_index_bpe import encode_texts, tokenizer_definition
 from tripcraft.llm.quality_model import rising_curve, score_quality
@@ -219,3 +220,39 @@ def test_empty_tables_give_empty_results(spark, odd_texts):
     for result in (group_near_copies(none), cut_repeats(none), score_texts(none, F.lit(1)), encode_texts(none, tokenizer_definition()), link_vectors(vectors)):
         assert result.count() == 0
     assert hashlib.sha256(b"").hexdigest().startswith("e3b0")
+
+
+@pytest.mark.parametrize("at_once", [0, 1000])
+def test_components_are_named_by_their_smallest_node(spark, at_once):
+    links = [(9, 4), (4, 7), (7, 2), (5, 5), (11, 10), (10, 11), *((i, i + 1) for i in range(100, 140))]
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), at_once)
+    assert dict(map(tuple, found.collect())) == {
+        **dict.fromkeys([2, 4, 7, 9], 2), **dict.fromkeys([10, 11], 10), **dict.fromkeys(range(100, 141), 100)
+    }
+
+
+def test_near_copies_equal_a_comparison_of_all_pairs(spark):
+    """A large group of near copies, texts that share long passages, short texts and exact copies."""
+    draw, base, passage = random.Random(8), words(20, 120), words(21, 200)
+    texts = []
+    for i in range(60):
+        near = [*base]
+        for _ in range(draw.randint(0, 4)):
+            near[draw.randrange(len(near))] = f"w{draw.randrange(9)}"
+        texts.append(" ".join(near))
+        texts.append(" ".join([*words(100 + i, draw.choice([5, 30, 60, 200])), *passage[: draw.choice([40, 200])]]))
+        texts.append(" ".join(words(draw.randrange(12), draw.randint(1, 7))))
+    sets = []
+    for text in texts:
+        parts = text.split()
+        sets.append({tuple(parts[i : i + 5]) for i in range(max(1, len(parts) - 4))})
+    root = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if 100 * len(one & sets[j]) >= 80 * len(one | sets[j]):
+                low, high = sorted([root[i], root[j]])
+                root = [low if x == high else x for x in root]
+    found = group_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5))
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows(found)} == {
+        i: (len(sets[i]), root[i]) for i in range(len(texts))
+    }

@@ -4,9 +4,12 @@ Two documents link when their sets of shingles have a Jaccard similarity of 0.8
 or more. Every link is found:
 
 1. Documents with equal sets are taken as one.
-2. The shingles of all sets are put in one order, frequent ones last. Two sets
-   that link share a shingle among the first fifth of each, so sets meet at
-   those shingles only.
+2. The shingles of all sets are put in one order, rare ones first. Two sets that
+   link share a shingle among the first fifth of each, so sets meet at those
+   shingles only. Shingles are counted where their hash is small; the others
+   come last, so that a set is sent around by less than half of its shingles. A
+   set with enough shingles of its own meets no other, however many passages it
+   shares.
 3. The shingles of a set are hashed into groups, and the counts of the groups
    are a point. At each shingle an R-tree over the points of its sets finds the
    pairs that can still link: the overlap of two sets is at most the sum of the
@@ -40,9 +43,8 @@ SHINGLE_WORDS = 5
 GROUPS = 128
 #: A count of this or more is stored as this, and read as unlimited.
 MOST = 255
-#: A shingle counted at least this often by batches that repeat it, and in a millionth of all, is frequent.
-FREQUENT = 16
-MOST_FREQUENT = 1_000_000
+#: Shingles with a hash below this, two fifths of all, are counted and come first in the order.
+COUNTED = np.uint64(2**64 * 2 // 5)
 #: Sets of one shingle that one task compares with as many others.
 TILE = 1000
 #: Pairs whose counts are held at once.
@@ -89,66 +91,66 @@ def read_counts(content: bytes) -> np.ndarray:
 
 
 def describe_sets(documents: DataFrame) -> DataFrame:
-    """Rows (key, set, size, counts, fine) for the documents (key, text), and rows (token, times) for shingles in several sets of a batch."""
+    """Rows (key, set, size, counts, fine) for the documents (key, text); a set without shingles is null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, sizes, counts, fine, seen = [], [], [], [], {}
+            names, sizes, counts, fine = [], [], [], []
             for shingles in shingle_sets(as_bytes(batch.column(1))):
                 names.append(set_id(shingles) if len(shingles) else None)
                 sizes.append(len(shingles))
                 counts.append(group_counts(shingles, GROUPS))
                 fine.append(group_counts(shingles, 1 << (len(shingles) // 2).bit_length()))
-                seen.setdefault(names[-1], shingles)
-            tokens, times = np.unique(np.concatenate([*seen.values(), np.empty(0, np.uint64)]), return_counts=True)
-            often = times >= (3 if batch.num_rows > 1000 else 2)
-            tokens, times = tokens[often].astype(np.int64), times[often]
-            more, rows = pa.nulls(len(tokens)), pa.nulls(len(names))
-            both = lambda own, other, kind: pa.concat_arrays([pa.array(own, kind), other.cast(kind)])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([batch.column(0), more.cast(batch.column(0).type)]),
-                    both(names, more, pa.int64()),
-                    both(sizes, more, pa.int64()),
-                    both(counts, more, pa.binary()),
-                    both(fine, more, pa.binary()),
-                    pa.concat_arrays([rows.cast(pa.int64()), pa.array(tokens)]),
-                    pa.concat_arrays([rows.cast(pa.int64()), pa.array(times.astype(np.int64))]),
-                ],
-                names=["key", "set", "size", "counts", "fine", "token", "times"],
-            )
+            columns = [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary()), pa.array(fine, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["key", "set", "size", "counts", "fine"])
 
     kind = documents.schema["key"].dataType.simpleString()
-    return documents.mapInArrow(run, f"key {kind}, set long, size long, counts binary, fine binary, token long, times long")
+    return documents.mapInArrow(run, f"key {kind}, set long, size long, counts binary, fine binary")
 
 
-def first_shingles(documents: DataFrame, frequent: dict[str, np.ndarray]) -> DataFrame:
-    """Rows (token, set): the first fifth of each set's shingles, of which two linked sets share one."""
-    known = documents.sparkSession.sparkContext.broadcast(frequent)
+def first_shingles(documents: DataFrame) -> DataFrame:
+    """Rows (token, set, spare): the counted shingles of each set, and more by hash if they are less than its first fifth.
+
+    Spare is how many of them are beyond the first fifth. Equal sets may come more than once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, levels = known.value["tokens"], known.value["levels"]
         seen: set[int] = set()
         for batch in batches:
-            found, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            found, owners, spare = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
             for shingles in shingle_sets(as_bytes(batch.column(1))):
                 name = set_id(shingles) if len(shingles) else None
                 if name is None or name in seen:
                     continue
                 seen.add(name)
                 first = len(shingles) - (4 * len(shingles) + 4) // 5 + 1
-                if len(tokens):
-                    at = np.minimum(np.searchsorted(tokens, shingles), len(tokens) - 1)
-                    level = np.where(tokens[at] == shingles, levels[at], 0)
-                    if level.any():
-                        shingles = shingles[np.lexsort((shingles, level))]
-                found.append(shingles[:first])
-                owners.append(np.full(len(found[-1]), name))
+                sent = max(first, int(np.searchsorted(shingles, COUNTED)))
+                found.append(shingles[:sent])
+                owners.append(np.full(sent, name))
+                spare.append(np.full(sent, sent - first, np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).astype(np.int64)), pa.array(np.concatenate(owners))], names=["token", "set"]
+                [pa.array(np.concatenate(found).astype(np.int64)), pa.array(np.concatenate(owners)), pa.array(np.concatenate(spare))],
+                names=["token", "set", "spare"],
             )
 
-    return documents.mapInArrow(run, "token long, set long")
+    return documents.mapInArrow(run, "token long, set long, spare int")
+
+
+def meeting_places(documents: DataFrame) -> DataFrame:
+    """Rows (token, set, leader, members): the shingles at which several sets meet, and the smallest of these sets."""
+    at_token = Window.partitionBy("token")
+    # Equal rows get the same rank, and a shingle of one set only is no match for any other.
+    rank = F.dense_rank().over(Window.partitionBy("set").orderBy(F.desc("times"), F.desc("token")))
+    shared = (
+        first_shingles(documents)
+        .withColumns({"leader": F.min("set").over(at_token), "last": F.max("set").over(at_token), "times": F.count("*").over(at_token)})
+        .where("leader < last").drop("leader", "last")
+        .withColumn("rank", rank).where("rank > spare").select("set", "token").distinct()
+    )
+    return (
+        shared.withColumns({"leader": F.min("set").over(at_token), "members": F.count("*").over(at_token)})
+        .where("members > 1").select("token", "set", "leader", "members")
+    )
 
 
 class CountTree:
@@ -225,6 +227,7 @@ def search_shingles(members: DataFrame, closest: bool) -> DataFrame:
             starts = np.unique(np.concatenate([[0], *changes]))
             lengths = np.diff(np.append(starts, table.num_rows))
             group = np.repeat(np.arange(len(starts)), lengths)
+            joined = np.minimum.reduceat(column["component"], starts) == np.maximum.reduceat(column["component"], starts)
             small = np.repeat(lengths <= FAN_OUT, lengths)
             left, right = [], []
             for step in range(1, FAN_OUT):  # a group that fits one node needs no tree
@@ -232,7 +235,7 @@ def search_shingles(members: DataFrame, closest: bool) -> DataFrame:
                 at = at[can_link(counts[at], counts[at + step], column["size"][at], column["size"][at + step])]
                 left.append(at)
                 right.append(at + step)
-            for start, length in zip(starts, lengths, strict=True):
+            for start, length in zip(starts[~joined], lengths[~joined], strict=True):
                 if length > FAN_OUT:
                     own = slice(start, start + length)
                     a, b = CountTree(counts[own], column["size"][own]).pairs()
@@ -309,23 +312,8 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     equal sets. Only the named columns are read.
     """
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    described = describe_sets(texts).checkpoint()
-    rows = described.where("size is not null").select("key", "set", "size", "counts", "fine")
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    # At most MOST_FREQUENT shingles can be in so many sets.
-    frequent = (
-        described.where("token is not null").groupBy("token").agg(F.sum("times").alias("times"))
-        .where(F.col("times") >= max(FREQUENT, total / MOST_FREQUENT)).toArrow()
-    )
-    tokens = frequent["token"].to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(tokens)
-    levels = np.log2(np.maximum(1, frequent["times"].to_numpy()[order].astype(float))).astype(np.int64)
-    at_token = Window.partitionBy("token")
-    meetings = (
-        first_shingles(texts, {"tokens": tokens[order], "levels": levels})
-        .withColumns({"leader": F.min("set").over(at_token), "last": F.max("set").over(at_token), "members": F.count("*").over(at_token)})
-        .where("leader < last").select("token", "set", "leader", "members").checkpoint()
-    )
+    rows = describe_sets(texts).checkpoint()
+    meetings = meeting_places(texts).checkpoint()
     owners = rows.where("set is not null").groupBy("set").agg(
         F.min("key").alias("key"), F.first("size").alias("size"), F.first("counts").alias("counts"), F.first("fine").alias("fine")
     ).checkpoint()
