@@ -137,19 +137,27 @@ def first_shingles(documents: DataFrame) -> DataFrame:
 
 
 def meeting_places(documents: DataFrame) -> DataFrame:
-    """Rows (token, set, leader, members): the shingles at which several sets meet, and the smallest of these sets."""
+    """Rows (token, set, leader, members, next, later): the shingles at which several sets meet.
+
+    The leader is the smallest of these sets. next and later are the two shingles
+    after this one at which the set may meet others, or the shingle itself if
+    there are none.
+    """
     at_token = Window.partitionBy("token")
     # Equal rows get the same rank, and a shingle of one set only is no match for any other.
     rank = F.dense_rank().over(Window.partitionBy("set").orderBy(F.desc("times"), F.desc("token")))
+    following = Window.partitionBy("set").orderBy("times", "token")
     shared = (
         first_shingles(documents)
         .withColumns({"leader": F.min("set").over(at_token), "last": F.max("set").over(at_token), "times": F.count("*").over(at_token)})
         .where("leader < last").drop("leader", "last")
-        .withColumn("rank", rank).where("rank > spare").select("set", "token").distinct()
+        .withColumn("rank", rank).where("rank > spare").select("set", "token", "times").distinct()
+        .withColumns({name: F.lead("token", n).over(following) for n, name in ((1, "next"), (2, "later"))})
+        .select("set", "token", F.coalesce("next", "token").alias("next"), F.coalesce("later", "token").alias("later"))
     )
     return (
         shared.withColumns({"leader": F.min("set").over(at_token), "members": F.count("*").over(at_token)})
-        .where("members > 1").select("token", "set", "leader", "members")
+        .where("members > 1").select("token", "set", "leader", "members", "next", "later")
     )
 
 
@@ -204,8 +212,8 @@ def most_overlap(counts: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 def search_shingles(members: DataFrame, closest: bool) -> DataFrame:
     """Distinct pairs (a, b) of sets in different components that meet at a shingle and can link.
 
-    members has the columns token, members (sets at the token), set, size,
-    counts and component. The sets of a very frequent shingle are dealt into
+    members has the columns of meeting_places but leader, and size, counts and
+    component. Two sets that meet again soon after are left to that shingle. The sets of a very frequent shingle are dealt into
     tiles, and each pair of tiles is searched on its own. With closest, only the
     pair with the largest possible overlap is returned for two components that
     meet in one search.
@@ -221,7 +229,7 @@ def search_shingles(members: DataFrame, closest: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["token", "low", "high"]):
-            column = {name: table[name].to_numpy() for name in ("token", "low", "high", "tile", "set", "size", "component")}
+            column = {name: table[name].to_numpy() for name in table.column_names if name != "counts"}
             counts = vectors(table["counts"])
             changes = [np.flatnonzero(np.diff(column[name])) + 1 for name in ("token", "low", "high")]
             starts = np.unique(np.concatenate([[0], *changes]))
@@ -245,6 +253,9 @@ def search_shingles(members: DataFrame, closest: bool) -> DataFrame:
             new = (column["component"][left] != column["component"][right]) & (
                 (column["low"][left] == column["high"][left]) | (column["tile"][left] != column["tile"][right])
             )
+            for ahead in ("next", "later"):
+                for other in ("next", "later"):
+                    new &= (column[ahead][left] != column[other][right]) | (column[ahead][left] == column["token"][left])
             left, right = left[new], right[new]
             if closest:
                 low, high = np.sort([column["component"][left], column["component"][right]], axis=0)
