@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_one_of_near_copies
+from corpus_pipeline import cut_repeated_passages, keep_one_of_near_copies
 from tripcraft.llm.benchmark_overlap import find_overlaps, words_of
 from tripcraft.llm.byte_contexts import score_texts
 from tripcraft.llm.chat_perspectives import rotate_perspectives
@@ -161,7 +161,7 @@ def test_longest_fitting_rule_decides(spark):
 def test_each_speaker_learns_its_own_turns(spark):
     chat = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, None, "?"), (1, 70, "ann", "Bye"), (2, 0, "system", "x")]
     found = rows(rotate_perspectives(spark.createDataFrame(chat, "conv_id long, turn long, role string, text string")))
-    assert sorted((r["speaker"], r["part"], r["n_turns"], r["n_learned"]) for r in found) == [("ann", 0, 4, 1), ("ann", 1, 1, 1), ("bob", 0, 4, 1), ("bob", 1, 1, 0)]
+    assert sorted((r["speaker"], r["part"], r["n_turns"], r["n_learned"]) for r in found) == [("ann", 0, 4, 1), ("ann", 1, 2, 1), ("bob", 0, 4, 1), ("bob", 1, 2, 0)]
     ann = next(r for r in found if r["speaker"] == "ann" and r["part"] == 0)
     assert [ann["text"][s["start"] : s["end"]] for s in ann["learned"]] == ["Hi<|im_end|>"]
     assert "user name=bob" in ann["text"] and "user name=unknown" in ann["text"]
@@ -256,3 +256,25 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows(found)} == {
         i: (len(sets[i]), root[i]) for i in range(len(texts))
     }
+
+
+def test_parts_of_a_long_conversation_keep_what_replies_answer(spark):
+    """Turns made up for the test."""
+    turns = [(1, 0, "system", "Be kind."), *((1, i, "ann" if i % 2 else "bob", f"t{i}") for i in range(1, 12))]
+    found = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 4, 2)
+    parts = {(r["speaker"], r["part"]): r for r in rows(found)}
+    assert len(parts) == 6
+    last = parts["ann", 2]
+    assert [line for line in last["text"].split("<|im_end|>\n") if line][0].endswith("Be kind.")
+    assert [f"t{i}<" in last["text"] for i in range(4, 12)] == [False, False, *[True] * 6]
+    assert [last["text"][s["start"] : s["end"]] for s in last["learned"]] == ["t9<|im_end|>", "t11<|im_end|>"]
+    assert sum(r["n_learned"] for r in parts.values()) == 11
+
+
+def test_stages_keep_columns_with_any_name(spark, odd_texts):
+    names = ["row", "cut", "spans", "spans_of", "document", "content", "text_id", "key"]
+    docs = odd_texts.select("doc_id", "text", F.length("text").alias("n_chars"), *(F.lit(name).alias(name) for name in names))
+    for stage in (keep_one_of_near_copies, cut_repeated_passages):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert {tuple(r[name] for name in names) for r in rows(kept)} == {tuple(names)}

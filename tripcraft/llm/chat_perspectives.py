@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 
 from tripcraft.llm.batches import read_table
 
+#: New turns of each part of a conversation, and turns before them that are repeated as context.
 PART_TURNS = 64
+CONTEXT_TURNS = 32
 
 
-def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS, context_turns: int = CONTEXT_TURNS) -> DataFrame:
     """One row per conversation, speaker and part: conv_id, speaker, part, n_turns, n_learned, text and learned.
 
     learned lists the half-open character ranges of the text that belong to the
     speaker, each with the end mark after it. Part p holds the turns numbered
     from p * part_turns on, so that a task never holds a very long conversation
-    whole; most conversations are one part.
+    whole; most conversations are one part. Before its own turns a later part
+    repeats the conversation's first system turn and the last context_turns of the
+    part before, none of them learned again, so that no reply stands without what
+    it answers.
 
     Turns follow their number; of equal numbers, role and text decide, and a
     turn without a number comes first, in part 0. A row repeated in all four
@@ -36,8 +41,21 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     speakers = turns.where("role is not null and role != 'system'").select(
         F.col("conv_id").alias("speaker_conv"), F.col("role").alias("speaker")
     ).distinct()
-    parts = turns.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    own_part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0))
+    among_last = F.pmod("turn", F.lit(part_turns)) >= part_turns - context_turns
+    openings = turns.where("role = 'system'").groupBy(F.col("conv_id").alias("opened_conv")).agg(
+        F.min(F.struct("turn", "role", "text", F.lit(False).alias("new"))).alias("opening")
+    )
+    parts = (
+        turns.withColumn("part", F.explode(F.when(among_last, F.array(own_part, own_part + 1)).otherwise(F.array(own_part))))
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", (F.col("part") == own_part).alias("new")))).alias("turns"))
+        .where(F.exists("turns", lambda turn: turn["new"]))
+        .join(openings, F.col("conv_id").eqNullSafe(F.col("opened_conv")), "left")
+        .withColumn(
+            "turns",
+            F.when(F.col("opening.turn") < F.col("turns")[0]["turn"], F.concat(F.array("opening"), "turns")).otherwise(F.col("turns")),
+        )
     )
 
     def heading(turn: Column) -> Column:
@@ -53,7 +71,7 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
         lambda turn: F.struct(
             heading(turn).alias("heading"),
             F.concat(turn["text"], F.lit("<|im_end|>")).alias("words"),
-            F.coalesce(turn["role"] == F.col("speaker"), F.lit(False)).alias("own"),
+            (turn["new"] & F.coalesce(turn["role"] == F.col("speaker"), F.lit(False))).alias("own"),
         ),
     )
 

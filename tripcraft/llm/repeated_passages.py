@@ -291,14 +291,14 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def cut_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH, as_text: bool = False) -> DataFrame:
+def cut_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH, as_text: bool = False, whole_rows: bool = False) -> DataFrame:
     """The documents with a column cut: struct (kept, n_bytes, n_removed, n_spans), kept being the bytes that are left.
 
     Texts count as UTF-8 bytes, and what is left may begin or end inside a
     character. All copies of a string go, the first one included. A null text is
     empty. Rows are judged one by one, so a long text that is repeated in another
-    row goes as a whole. All columns of the documents are kept; none may be
-    called cut. With as_text, kept is text, without the characters that were cut
+    row goes as a whole. All columns of the documents are kept; with whole_rows,
+    in the column row, so that one of them may be called cut. With as_text, kept is text, without the characters that were cut
     in two.
     """
     content = F.coalesce(F.col(text), F.lit(""))
@@ -306,7 +306,6 @@ def cut_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH,
     spans = (
         repeated_spans(texts.where(F.octet_length("text") >= length), length)
         .groupBy("text_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        .withColumnRenamed("text_id", "spans_of")
     )
 
     @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
@@ -324,8 +323,9 @@ def cut_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH,
             rows.append((left.decode("utf-8", "ignore") if as_text else left, len(whole), len(whole) - len(left), runs))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = documents.join(spans, F.xxhash64(content, F.length(content)) == F.col("spans_of"), "left")
-    return joined.select(*(documents[name] for name in documents.columns), cut(content, "spans").alias("cut"))
+    rows = documents.select(F.struct("*").alias("row"), content.alias("content"))
+    joined = rows.join(spans, F.xxhash64("content", F.length("content")) == F.col("text_id"), "left")
+    return joined.select("row" if whole_rows else "row.*", cut("content", "spans").alias("cut"))
 
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:

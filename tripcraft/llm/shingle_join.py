@@ -213,8 +213,9 @@ def search_shingles(members: DataFrame, closest: bool) -> DataFrame:
     """Distinct pairs (a, b) of sets in different components that meet at a shingle and can link.
 
     members has the columns of meeting_places but leader, and size, counts and
-    component. Two sets that meet again soon after are left to that shingle. The sets of a very frequent shingle are dealt into
-    tiles, and each pair of tiles is searched on its own. With closest, only the
+    component. Two sets that meet again soon after are left to that shingle. The
+    sets of a very frequent shingle are dealt into tiles, and each pair of tiles
+    is searched on its own. With closest, only the
     pair with the largest possible overlap is returned for two components that
     meet in one search.
     """
