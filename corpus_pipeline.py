@@ -33,18 +33,18 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     is judged by itself.
     """
     row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("content")))
-    docs_by_row = docs.withColumn("row", row)
-    others = group_near_copies(docs_by_row, "row").where("row != component_id").select("row").distinct()
-    named = docs_by_row.where("doc_id is not null").join(others, "row", "left_anti").dropDuplicates(["doc_id", "text"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    marked = docs.select(F.struct("*").alias("document"), row.alias("row"), "doc_id", "text")
+    others = group_near_copies(marked, "row").where("row != component_id").select("row").distinct()
+    named = marked.where("doc_id is not null").join(others, "row", "left_anti").dropDuplicates(["doc_id", "text"])
+    return named.select("document.*").union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that stand more than once in them."""
-    cut = F.col("cut.n_removed") > 0
-    text = F.when(cut, F.col("cut.kept")).otherwise(F.col("text"))
-    length = F.when(cut, F.length("cut.kept")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return cut_repeats(docs, as_text=True).withColumns({"text": text, "n_chars": length}).select(docs.columns)
+    length = F.length("cut.kept").cast(docs.schema["n_chars"].dataType)
+    shorter = F.col("row").withField("text", F.col("cut.kept")).withField("n_chars", length)
+    row = F.when(F.col("cut.n_removed") > 0, shorter).otherwise(F.col("row"))
+    return cut_repeats(docs, as_text=True, whole_rows=True).select(row.alias("row")).select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
