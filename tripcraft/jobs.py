@@ -15,7 +15,8 @@ import hashlib
 import logging
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripcraft.functions.parsing import LOAD_FIELDS, TRIP_FIELDS
 from tripcraft.operators.lookup import check_zones
@@ -96,9 +97,9 @@ def merge_trips_zones(spark: SparkSession, data_dir: str, tz: str = "UTC", outpu
     trips = _trips(spark, data_dir)
     enriched = enrich.enrich_trips(trips, _zones(spark, data_dir), tz)
     folder = stamped_path(output_prefix) if output_prefix else _new_folder(spark, "merge_trips_zones", data_dir)
-    write_csv(enriched, folder, mode="errorifexists", header=True)
-    # The lookups keep one row per trip, so the trip count is the enriched count.
-    LOG.info("wrote %d enriched trips to %s; schema %s", trips.count(), folder, enriched.schema.simpleString())
+    written = Observation()
+    write_csv(enriched.observe(written, F.count(F.lit(1)).alias("rows")), folder, mode="errorifexists", header=True)
+    LOG.info("wrote %d enriched trips to %s; schema %s", written.get["rows"], folder, enriched.schema.simpleString())
     return enriched
 
 
