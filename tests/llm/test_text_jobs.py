@@ -4,13 +4,16 @@ import hashlib
 import math
 import os
 import random
-from collections import Counter
+import re
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages, keep_one_of_near_copies
+from tripcraft.llm import page_text
 from tripcraft.llm.benchmark_overlap import find_overlaps, words_of
 from tripcraft.llm.byte_contexts import score_texts
 from tripcraft.llm.chat_perspectives import rotate_perspectives
@@ -107,6 +110,30 @@ def test_benchmark_passages_are_found_in_one_or_more_rounds(spark, odd_texts):
     assert words_of("Ab-é1 C".encode()) == [b"ab", "é1".encode(), b"c"]
 
 
+def test_benchmark_words_equal_a_comparison_of_all_places(spark):
+    draw = random.Random(5)
+    texts = [[draw.choice(["a", "B", "it's", "7", "é"]) for _ in range(draw.choice([0, 3, 9, 40, 200]))] for _ in range(60)]
+    items = [draw.choice(texts)[(at := draw.randrange(30)) : at + draw.choice([1, 4, 5, 12])] for _ in range(30)]
+    word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    split = [[word.findall(" ".join(x).replace("B", "b")) for x in table] for table in (texts, items)]
+    expected = []
+    for i, own in enumerate(split[0]):
+        hit, found = set(), set()
+        for item, other in enumerate(split[1]):
+            size = min(5, len(other))
+            windows = [other[n : n + size] for n in range(len(other) - size + 1)] if other else []
+            for at in range(len(own)):
+                if size and own[at : at + size] in windows:
+                    hit.update(range(at, at + size))
+                    found.add(str(item))
+        expected.append((i, len(own), len(hit), sorted(found)))
+    documents, benchmark = (
+        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(table)], f"{key} long, text string")
+        for table, key in ((texts, "doc_id"), (items, "item_id"))
+    )
+    assert sorted(map(tuple, find_overlaps(documents, benchmark, window=5).collect())) == expected
+
+
 def test_tokens_equal_the_tokenizers_library(odd_texts):
     from tokenizers import Tokenizer
 
@@ -133,6 +160,38 @@ def test_word_baseline_and_byte_model(odd_texts):
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
 
 
+def test_byte_model_equals_a_plain_one(spark):
+    draw = random.Random(3)
+    texts = [(i, "".join(draw.choice("aab né\n") for _ in range(draw.choice([0, 1, 7, 90])))) for i in range(60)] + [(60, None), (None, "ab"), (7, "zq")]
+    times = defaultdict(Counter)
+    for key, text in texts:
+        if zlib.crc32(str("" if key is None else key).encode()) % 5 != 1:
+            symbols = [None] * 5 + [*(text or "").encode(), None]
+            for at in range(5, len(symbols)):
+                for order in range(6):
+                    times[tuple(symbols[at - order : at])][symbols[at]] += 1
+
+    def probability(context, symbol):
+        ruled_out, result = set(), 1.0
+        for order in range(5, -1, -1):
+            seen = {x: n for x, n in times[context[5 - order :]].items() if x not in ruled_out}
+            whole = sum(seen.values()) + len(seen)
+            if symbol in seen:
+                return result * seen[symbol] / whole
+            result *= len(seen) / whole if seen else 1
+            ruled_out.update(seen)
+        return result / (257 - len(ruled_out))
+
+    expected = []
+    for key, text in texts:
+        symbols = [None] * 5 + [*(text or "").encode(), None]
+        expected.append((str(key), sum(math.log10(probability(tuple(symbols[at - 5 : at]), symbols[at])) for at in range(5, len(symbols)))))
+    found = score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.pmod("doc_id", F.lit(3))).collect()
+    got = sorted((str(r["doc_id"]), r["score"]) for r in found)
+    assert [key for key, _ in got] == [key for key, _ in sorted(expected)]
+    assert [score for _, score in got] == pytest.approx([score for _, score in sorted(expected)], rel=1e-5)
+
+
 def test_quality_scores_tell_noise_from_prose(spark):
     docs = [(i, " ".join(words(i, 80)) + "." if i % 2 else "!!! ###" * 30 + str(i)) for i in range(400)]
     documents = spark.createDataFrame([*docs, (500, None), (501, "")], "doc_id long, text string")
@@ -158,6 +217,24 @@ def test_longest_fitting_rule_decides(spark):
     assert found == {**dict(enumerate(urls.values())), 99: ("", "", None, "allow")}
 
 
+def test_verdicts_equal_a_trial_of_every_rule(spark):
+    draw = random.Random(8)
+    rules = (*PAGE_RULES, ("allow", "a.example.org/es/x"), ("block", "a.org/"), ("allow", "b.org/"), ("block", "example.org/en/12"), ("block", "com/fr/"))
+    hosts = [".".join(draw.choice(["a", "b", "Example", "xexample"]) for _ in range(n)) + end for n in (0, 1, 2) for end in (".org", ".com", "org", ".net", "") for _ in range(4)]
+    urls = [f"http://{host.lstrip('.')}{draw.choice(['', '/', '/es/', '/es/x/', '/en/1', '/en/123', '/fr/', '/de/?a=/b', '?/es/'])}" for host in hosts * 5]
+    expected = []
+    for i, url in enumerate(urls):
+        host, path = re.match("http://([^/?#]*)([^?#]*)", url).groups()
+        host = host.lower()
+        fitting = [
+            (len(rule), rule, verdict) for verdict, rule in rules
+            if f".{host}".endswith("." + rule.partition("/")[0]) and path.startswith("/" + rule.partition("/")[2])
+        ]
+        expected.append((i, host, path, *(max(fitting)[1:] if fitting else (None, "allow"))))
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    assert sorted(map(tuple, judge_urls(pages, rules).collect())) == expected
+
+
 def test_each_speaker_learns_its_own_turns(spark):
     chat = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, None, "?"), (1, 70, "ann", "Bye"), (2, 0, "system", "x")]
     found = rows(rotate_perspectives(spark.createDataFrame(chat, "conv_id long, turn long, role string, text string")))
@@ -183,10 +260,15 @@ def test_vectors_link_as_by_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(200, 205))
 
 
-def test_main_text_follows_the_hosts_layout(spark):
+@pytest.mark.parametrize("sent", [page_text.SENT_BYTES, 0])
+def test_main_text_follows_the_hosts_layout(spark, monkeypatch, sent):
+    monkeypatch.setattr(page_text, "SENT_BYTES", sent)
     page = "<body><nav>Menu</nav><div class='text{0}'><h1>Title &amp; {0}</h1><p>Some <b>bold</b> words,\n  enough of them.<p>More</div><div class=comments>No</div><footer>c</footer>"
     pages = [(i, "http://a.com/x", page.format(i)) for i in range(3)] + [(7, None, None), (8, "http://a.com/", ""), (9, "http://b.com", "plain <script>x</script>text")]
-    found = {r["page_id"]: r["text"] for r in rows(extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")))}
+    texts = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    if sent:
+        assert "hashpartitioning" not in texts._jdf.queryExecution().executedPlan().toString()  # pages stay in their tasks
+    found = {r["page_id"]: r["text"] for r in rows(texts)}
     assert found[2] == "Title & 2 Some bold words, enough of them. More"
     assert found[7] == found[8] == "" and found[9] == "plain text"
 

@@ -22,6 +22,8 @@ from tripcraft.llm.url_rules import ADDRESS, LOWER, UPPER
 
 #: The share of a page's unlinked text that its main container holds at least, menus and the like left aside.
 NEARLY_ALL = 0.9
+#: Hosts and their paths are sent to all executors up to this size; beyond, pages are joined with them by shuffling.
+SENT_BYTES = 32 << 20
 CONTAINERS = set("article body div main section td".split())
 #: Elements that never hold main text.
 LEFT_OUT = set(
@@ -188,7 +190,8 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     Null or empty html gives an empty text. A page without the path that won on
     its host uses its own best container. Paths with equal votes are decided by
     alphabet. Pages without an address vote together. Repeated rows vote and are
-    extracted one by one, and only the named columns are read.
+    extracted one by one, and only the named columns are read. Pages stay where
+    they were read unless there are very many hosts.
     """
     host = F.translate(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), ADDRESS, 1), UPPER, LOWER)
     sites = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), F.col(html).alias("html"))
@@ -203,7 +206,12 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
         votes.groupBy("host", "path").count()
         .groupBy(F.col("host").alias("site"))
         .agg(F.min_by("path", F.struct(-F.col("count"), "path")).alias("path"))
+        .checkpoint()
     )
+    # About 64 bytes a row go to the table in which a host is looked up.
+    size = winners.agg(F.sum(F.octet_length("site") + F.octet_length("path") + 64)).first()[0] or 0
+    if size <= SENT_BYTES:
+        winners = F.broadcast(winners)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
