@@ -2,9 +2,10 @@
 
 import pytest
 
+from tests.oracle import assert_same_rows
 from tripcraft import jobs
 from tripcraft.operators.lookup import check_zones
-from tripcraft.plans import boroughs, daily, ingest, monthly, waiting
+from tripcraft.plans import boroughs, daily, enrich, ingest, monthly, quality, waiting
 from tripcraft.sources.files import read_table
 
 
@@ -110,3 +111,17 @@ def test_a_batch_reads_its_own_files_only(spark, small):
     trips, files = (read_table(spark, small, name) for name in ("trip_records", "trip_files"))
     text = plan(ingest._batch_rows(trips, files.orderBy("file_id").limit(2).select("file_id", "landed_at"), 2))
     assert "PushedFilters: [In(file_id, [" in text
+
+
+def test_month_table_keeps_month_files_open(spark, make_trips, make_zones, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    trips = make_trips([{"date": str(1672574400 + 86400 * 20 * i)} for i in range(12)] + [{"date": None}])
+    enriched = enrich.enrich_trips(trips, make_zones([("1", "Queens", "Astoria", "Boro Zone")]))
+    before, during, writer = spark.conf.get(setting), [], type(enriched.write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, path: (during.append(int(spark.conf.get(setting))), write(self, path)))
+    enrich.write_by_month(enriched, str(tmp_path / "months"))
+    # Without open month files a task sorts all its rows by month first.
+    assert during == [enrich.OPEN_MONTHS] and spark.conf.get(setting) == before
+    written = spark.read.parquet(str(tmp_path / "months"))
+    assert_same_rows(written.select(*enriched.columns).collect(), enriched.collect())
