@@ -113,6 +113,14 @@ def test_a_batch_reads_its_own_files_only(spark, small):
     assert "PushedFilters: [In(file_id, [" in text
 
 
+def test_exact_copies_get_more_tasks_with_more_rows(spark, make_trips, monkeypatch):
+    # Made-up trips: 200 different ones, each delivered twice.
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 4)
+    found = quality.dedup_exact_rows(make_trips([{"date": str(i)} for i in range(200)] * 2))
+    assert found.rdd.getNumPartitions() == 100
+    assert found.groupBy("copies").count().collect() == [(2, 200)]
+
+
 def test_month_table_keeps_month_files_open(spark, make_trips, make_zones, tmp_path, monkeypatch):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     trips = make_trips([{"date": str(1672574400 + 86400 * 20 * i)} for i in range(12)] + [{"date": None}])

@@ -32,6 +32,9 @@ from tripcraft.plans.common import PARSED_TRIPS_SQL, request_month, with_request
 
 LOCATION_PATTERN = r"^[0-9]+\z"
 
+# Whole trip rows that a task may hold at a time, about 330 bytes each.
+ROWS_PER_TASK = 250_000
+
 
 def typed_trips(trips: DataFrame) -> DataFrame:
     """Every raw field parsed to its type (junk becomes NULL), one row per input row."""
@@ -165,10 +168,12 @@ def write_quarantine_split(trips: DataFrame, zones: ZoneLookup | DataFrame, path
 def dedup_exact_rows(trips: DataFrame) -> DataFrame:
     """One row per distinct row (all columns, NULLs equal), with its number of copies.
 
-    Copies inside a delivered file usually sit in the same task, so the
-    partial aggregate collapses most of them before the shuffle.
+    Nearly all rows are distinct and each task holds its own while it counts, so
+    the number of tasks follows the number of rows. Copies of one row meet in one
+    task, which only counts them.
     """
-    return trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = max(trips.sparkSession.sparkContext.defaultParallelism, -(-trips.count() // ROWS_PER_TASK))
+    return trips.repartition(tasks, *trips.columns).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def normalize_labels(trips: DataFrame) -> DataFrame:
